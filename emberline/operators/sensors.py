@@ -195,3 +195,25 @@ def first_hot_per_batch(
         F.col("r.currentTemp").alias("currentTemp"),
         F.col("r.status").alias("status"),
     )
+
+
+def with_arrival_hour(readings: DataFrame) -> DataFrame:
+    """Adds ``arrival_hour``: whole hours since the epoch, the retention partition key."""
+    return readings.withColumn(
+        "arrival_hour", F.floor(F.unix_seconds("arrival_ts") / F.lit(3600)).cast("bigint")
+    )
+
+
+def readings_between(readings: DataFrame, start_us: int, end_us: int) -> DataFrame:
+    """Readings with ``start < arrival_ts <= end`` (epoch microseconds).
+
+    When ``readings`` is a table partitioned by ``arrival_hour`` the hour
+    bounds prune partitions and the timestamp bounds reach the Parquet scan.
+    """
+    lo_hour, hi_hour = start_us // 3_600_000_000, end_us // 3_600_000_000
+    cond = (F.col("arrival_ts") > F.timestamp_micros(F.lit(start_us))) & (
+        F.col("arrival_ts") <= F.timestamp_micros(F.lit(end_us))
+    )
+    if "arrival_hour" in readings.columns:
+        cond = cond & F.col("arrival_hour").between(lo_hour, hi_hour)
+    return readings.where(cond)
