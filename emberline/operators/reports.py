@@ -82,10 +82,21 @@ def by_cluster_sql(spark: SparkSession, scored: DataFrame) -> DataFrame:
     return spark.sql(PICKUPS_BY_CLUSTER_SQL)
 
 
+# The same for pickup times without a time zone (TIMESTAMP_NTZ): the wall-clock hour.
+PICKUPS_BY_HOUR_WALL_CLOCK_SQL = f"""
+SELECT hour(dt) AS hr, COUNT(prediction) AS ct
+FROM {SCORED_VIEW}
+GROUP BY hour(dt)
+"""
+
+
 def by_hour_sql(spark: SparkSession, scored: DataFrame) -> DataFrame:
     """Counts per hour of day across clusters, from SQL text over the view."""
+    from pyspark.sql.types import TimestampNTZType
+
     register_scored(scored)
-    return spark.sql(PICKUPS_BY_HOUR_SQL)
+    wall_clock = isinstance(scored.schema["dt"].dataType, TimestampNTZType)
+    return spark.sql(PICKUPS_BY_HOUR_WALL_CLOCK_SQL if wall_clock else PICKUPS_BY_HOUR_SQL)
 
 
 def calendar_sorted(calendar_counts: DataFrame) -> DataFrame:
