@@ -49,7 +49,7 @@ def decode_payload(data: Column) -> Column:
 
 def payload_fields(text: Column) -> Column:
     """Fields of a decoded payload: trailing commas removed, split at every comma."""
-    return F.split(F.regexp_replace(text, r",+\z", ""), ",", -1)
+    return F.split(F.rtrim(text, F.lit(",")), ",", -1)
 
 
 def parse_int32(field: Column) -> Column:

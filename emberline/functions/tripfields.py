@@ -38,24 +38,16 @@ def _group(field: Column, pattern: str, idx: int) -> Column:
     return F.regexp_extract(field, pattern, idx).try_cast("int")
 
 
-def _utc_timestamp(y, mo, d, h, mi, s) -> Column:
-    # try_make_timestamp rejects impossible dates and hours; a 60th second
-    # would roll over, so it is refused explicitly.
-    return F.when(
-        s < 60,
-        F.try_make_timestamp(y, mo, d, h, mi, s.cast("decimal(16,6)"), F.lit("UTC")),
-    )
+def _utc(field: Column, pattern: str) -> Column:
+    # An explicit +0000 offset makes the instant independent of the session
+    # time zone; the strict parser rejects impossible dates and times.
+    return F.try_to_timestamp(F.concat(field, F.lit(" +0000")), F.lit(f"{pattern} Z"))
 
 
 def pickup_time(field: Column) -> Column:
     """Full-precision pickup time of a ``dt`` field, or null."""
-    iso = _utc_timestamp(*[_group(field, ISO_DATETIME, i) for i in range(1, 7)])
-    us_parts = [_group(field, US_DATETIME, i) for i in (3, 1, 2, 4, 5, 6)]
-    us = _utc_timestamp(*us_parts)
-    return (
-        F.when(field.rlike(ISO_DATETIME), iso)
-        .when(field.rlike(US_DATETIME), us)
-        .cast("timestamp")
+    return F.when(field.rlike(ISO_DATETIME), _utc(field, "yyyy-MM-dd HH:mm:ss")).when(
+        field.rlike(US_DATETIME), _utc(field, "M/d/yyyy H:mm:ss")
     )
 
 

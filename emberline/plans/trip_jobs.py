@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.operators import clustering, reports, trips
-from emberline.session import read_table, run_dir
+from emberline.session import read_table, run_dir, spread
 from emberline.sinks import read_written, write_table
 from emberline.sources import centers as saved
 from emberline.sources.pickups import csv_rows
@@ -25,7 +25,8 @@ SCORED_COLUMNS = trips.TRIP_COLUMNS + ["prediction"]
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, LINES)
+    # tokenizing and typing a line is the heavy per-row work of every trip job
+    return spread(read_table(spark, folder, LINES))
 
 
 def typed(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,3 +54,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-partitioned input over all cores of the cluster.
+
+    A large input already arrives in many splits and is returned unchanged;
+    only a scan with fewer partitions than the default parallelism (a single
+    small file, say) is shuffled round-robin so per-row work runs in parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
