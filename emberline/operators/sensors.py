@@ -122,20 +122,14 @@ def hottest_readings(
 ) -> DataFrame:
     """The ``k`` hottest distinct readings of the whole input, ranked 1..k.
 
-    One sensor may hold several places.  Plans as a single top-k
-    (``TakeOrderedAndProject``) over the deduplicated hot readings.
+    One sensor may hold several places.  Copies are removed among the k best
+    readings of each 2-second batch only, then a single top-k
+    (``TakeOrderedAndProject``) ranks the survivors.
     """
-    top = hot_readings(records, threshold).orderBy(*reading_order()).limit(k)
-    ranked = top.withColumn(
-        "rank", F.row_number().over(_global_order()).cast("int")
-    )
-    return ranked.select("rank", *READING_COLUMNS)
-
-
-def _global_order():
-    from pyspark.sql import Window
+    from emberline.operators.windows import top_k_overall
 
-    return Window.orderBy(*reading_order())
+    top = top_k_overall(hot_rows(records, threshold), reading_order(), k, distinct_key=RECORD_KEY)
+    return top.select("rank", *READING_COLUMNS)
 
 
 def micro_batch_counts(

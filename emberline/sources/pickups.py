@@ -74,3 +74,11 @@ def read_csv_folder_stream(spark: SparkSession, folder: str, max_files_per_trigg
         F.col("_metadata.file_name").alias("file_name"),
         F.inline(F.array(csv_fields(F.col("value")))),
     )
+
+
+TRIP_FIELD_NAMES = {"_c0": "dt", "_c1": "lat", "_c2": "lon", "_c3": "base"}
+
+
+def named_fields(rows: DataFrame) -> DataFrame:
+    """Positional CSV columns renamed to ``dt, lat, lon, base`` (still text)."""
+    return rows.withColumnsRenamed(TRIP_FIELD_NAMES)
