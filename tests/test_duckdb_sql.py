@@ -8,7 +8,7 @@ import math
 import duckdb
 import pytest
 
-from emberline.plans import reference_sql as sql
+from emberline.plans import duckdb_sql as sql
 from emberline.plans import sensor_jobs, trip_jobs
 
 PAIRS = {
