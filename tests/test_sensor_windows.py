@@ -100,3 +100,22 @@ def test_flagship_matches_brute_force(spark, request, data_root, which):
         for r in got
     )
     assert mine == want
+
+
+def test_top_k_does_not_depend_on_partitioning(spark, data_root):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    folder = str(data_root / "odd")
+    records = spark.read.parquet(f"{folder}/sensor_records.parquet")
+    want = sensor_jobs.hottest_per_window(spark, folder).collect()
+
+    @settings(max_examples=3, deadline=None)
+    @given(st.integers(min_value=1, max_value=13), st.integers(min_value=0, max_value=1000))
+    def check(parts, seed):
+        shuffled = records.orderBy(F.rand(seed)).repartition(parts)
+        hot = sensors.hot_rows(shuffled)
+        got = windows.top_k_per_window(hot, sensors.reading_order(), k=5, distinct_key=["shard_id", "seq"])
+        assert sorted(got.select(*sensor_jobs.WINDOW_COLUMNS).collect()) == sorted(want)
+
+    check()
