@@ -18,7 +18,8 @@ from emberline.sources.records import ENVELOPE_SCHEMA
 
 BASE = dt.datetime(2025, 6, 2, 8, 0, tzinfo=dt.timezone.utc)
 
-# payload, (id, temp, status) or the rejection reason
+# Payloads made up for the test, some deliberately corrupted (bad bytes, wrong
+# field counts): payload, then (id, temp, status) or the rejection reason.
 PAYLOADS = [
     (b"s1,101,ok", ("s1", 101, "ok")),
     (b"s2,100,ok", ("s2", 100, "ok")),

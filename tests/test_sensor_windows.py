@@ -14,7 +14,7 @@ from emberline.sources.records import ENVELOPE_SCHEMA
 
 BASE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
-# (seq, shard_id, offset seconds, id, temp, status)
+# Readings made up for the test: (seq, shard_id, offset seconds, id, temp, status)
 GOLDEN = [
     (0, 0, 0.5, "a", 150, "ok"),
     (1, 1, 1.0, "b", 100, "ok"),

@@ -19,6 +19,7 @@ from emberline.sources.pickups import csv_rows, read_csv_folder
 
 LINES_SCHEMA = "line_id bigint, file_name string, line_no int, text string"
 
+# Pickup exports made up for the test.
 A_CSV = [
     "2014-08-01 08:15:00,40.7500,-73.9900,B01",
     "2014-08-01 08:45:00,40.7600,-73.9800,B01",
@@ -74,6 +75,7 @@ def test_golden_legacy_precision(spark):
 
 
 def test_dirty_lines(spark):
+    # lines made up for the test, deliberately malformed
     rows = [
         (1, "d.csv", 1, "Date/Time,Lat,Lon,Base"),
         (2, "d.csv", 2, "8/1/2014 0:03:00,40.7000,-74.0000,B01"),
