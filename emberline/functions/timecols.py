@@ -44,7 +44,9 @@ def parse_duration_micros(duration: str | int | float) -> int:
 def bucket_end(ts: Column, length_micros: int) -> Column:
     """End T of the interval ``[T - length, T)`` holding ``ts``; T is a multiple of length."""
     us = F.unix_micros(ts)
-    return F.timestamp_micros((F.floor(us / F.lit(length_micros)) + 1) * F.lit(length_micros))
+    length = F.lit(length_micros).cast("bigint")
+    # integer arithmetic: exact for any instant, before the epoch included
+    return F.timestamp_micros(us - F.pmod(us, length) + length)
 
 
 def epoch_millis(ts: Column) -> Column:
