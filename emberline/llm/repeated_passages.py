@@ -229,7 +229,8 @@ def repeated_suffixes(docs: DataFrame, depth: int) -> DataFrame:
     A settled run of ``size`` suffixes from byte ``first`` on says that each
     begins with ``depth`` bytes that an earlier document holds too.
     """
-    buckets = 16 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # two for each task: more would spread the hashes better, but cut a slice's runs into many small rows
+    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def cut(gram: int, listed: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
