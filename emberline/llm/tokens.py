@@ -13,8 +13,8 @@ from pathlib import Path
 
 import numpy as np
 
-#: Pieces remembered at most, which bounds a worker's memory.
-REMEMBERED = 800_000
+#: After so many new pieces those not met again since are forgotten, which bounds a worker's memory.
+REMEMBERED = 200_000
 
 
 def tokenizer_json(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -33,7 +33,8 @@ class PieceEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -50,10 +51,12 @@ class PieceEncoder:
         return self.encode(text)
 
     def _learn(self, pieces: list[str]) -> None:
-        known = self.known
-        if len(known) > REMEMBERED:
-            known.clear()
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
         new = [p for p in set(pieces) if p not in known]
+        known.update((p, older[p]) for p in new if p in older)
+        new = [p for p in new if p not in older]
         for p in new:
             word = p[1:] if p[:1] == " " else p
             if not word or word[0].isspace() or word[-1].isspace():
