@@ -75,7 +75,7 @@ def coordinate_legacy(field: Column) -> Column:
     """
     text = F.trim(field)
     sign = F.when(text.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    whole = F.regexp_extract(text, r"\A[+-]?([0-9]+)", 1).cast("decimal(38,0)")
+    whole = F.regexp_extract(text, r"\A[+-]?0*([0-9]+)", 1).try_cast("decimal(38,0)")
     up = (F.regexp_extract(text, r"\.([0-9])", 1) >= F.lit("5")).cast("int")
     rounded = (whole + up) * sign
     return F.when(text.rlike(DECIMAL_NUMBER), rounded.try_cast("decimal(10,0)"))

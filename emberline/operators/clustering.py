@@ -1,7 +1,6 @@
 """k-means over pickup coordinates: fitting, exact Lloyd iterations, scoring, models.
 
-Scoring needs no join: a model has at most a few thousand centres, so they are
-inlined into the plan as a literal array and each row picks the centre with
+Scoring needs no join: a model's centres stand in the plan as one constant array and each row picks the centre with
 the least squared Euclidean distance, ties to the lowest cluster index
 (``array_min`` over ``(distance, cluster)`` structs).  The per-row work stays
 inside whole-stage code generation, and nothing pairs rows with centres.
@@ -13,6 +12,7 @@ average per iteration, which makes the result exactly checkable.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -35,23 +35,26 @@ CENTER_SCHEMA = T.StructType(
 )
 
 
-def squared_distance(lat: Column, lon: Column, c: Center) -> Column:
-    dlat = lat - F.lit(c.lat)
-    dlon = lon - F.lit(c.lon)
+def squared_distance(lat: Column, lon: Column, c: Column) -> Column:
+    dlat, dlon = lat - c["lat"], lon - c["lon"]
     return dlat * dlat + dlon * dlon
 
 
+def center_array(centers: Sequence[Center]) -> Column:
+    """The centres as one constant array, so that a plan has the same size for any number of them."""
+    rows = [{"cluster": c.cluster, "lat": c.lat, "lon": c.lon} for c in centers]
+    return F.from_json(F.lit(json.dumps(rows)), T.ArrayType(CENTER_SCHEMA))
+
+
 def nearest_cluster(lat: Column, lon: Column, centers: Sequence[Center]) -> Column:
     """Index of the nearest centre; ties go to the lowest cluster index."""
     if not centers:
         raise ValueError("no centres to score against")
-    candidates = F.array(
-        *[
-            F.struct(squared_distance(lat, lon, c).alias("d"), F.lit(c.cluster).alias("c"))
-            for c in centers
-        ]
-    )
-    return F.array_min(candidates).getField("c").cast("int")
+
+    def distance(c: Column) -> Column:
+        return F.struct(squared_distance(lat, lon, c).alias("d"), c["cluster"].alias("c"))
+
+    return F.array_min(F.transform(center_array(centers), distance)).getField("c").cast("int")
 
 
 def assign(trips: DataFrame, centers: Sequence[Center], out: str = "prediction") -> DataFrame:
@@ -61,11 +64,8 @@ def assign(trips: DataFrame, centers: Sequence[Center], out: str = "prediction")
 
 def with_center_coordinates(scored: DataFrame, centers: Sequence[Center]) -> DataFrame:
     """Adds ``center_lat, center_lon`` of each row's assigned cluster."""
-    lat = F.create_map(*[x for c in centers for x in (F.lit(c.cluster), F.lit(c.lat))])
-    lon = F.create_map(*[x for c in centers for x in (F.lit(c.cluster), F.lit(c.lon))])
-    return scored.withColumn("center_lat", lat[F.col("prediction")]).withColumn(
-        "center_lon", lon[F.col("prediction")]
-    )
+    own = F.get(F.filter(center_array(centers), lambda c: c["cluster"] == F.col("prediction")), F.lit(0))
+    return scored.withColumns({"center_lat": own["lat"], "center_lon": own["lon"]})
 
 
 def centers_frame(spark: SparkSession, centers: Sequence[Center]) -> DataFrame:
@@ -170,6 +170,6 @@ class CentroidModel:
 def clustering_cost(trips: DataFrame, centers: Sequence[Center]) -> float:
     """Sum over rows of the squared distance to the nearest centre."""
     nearest = F.array_min(
-        F.array(*[squared_distance(F.col("lat"), F.col("lon"), c) for c in centers])
+        F.transform(center_array(centers), lambda c: squared_distance(F.col("lat"), F.col("lon"), c))
     )
     return float(trips.select(F.sum(nearest).alias("s")).first().s or 0.0)

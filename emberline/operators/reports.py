@@ -70,6 +70,11 @@ def by_cluster(scored: DataFrame) -> DataFrame:
     return scored.groupBy("prediction").count()
 
 
+def by_base_cluster(scored: DataFrame) -> DataFrame:
+    """Counts per dispatch base and cluster; trips without a base form a group of their own."""
+    return scored.groupBy("base", "prediction").count()
+
+
 def register_scored(scored: DataFrame, view: str = SCORED_VIEW) -> str:
     """Expose the scored trips to SQL as a session view."""
     scored.createOrReplaceTempView(view)

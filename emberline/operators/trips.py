@@ -113,14 +113,11 @@ def hash_split(trips: DataFrame, key: str = "line_id", seed: int = SPLIT_SEED) -
 def random_split_flags(
     trips: DataFrame, weights=(0.7, 0.3), seed: int = SPLIT_SEED, key: str = "line_id"
 ) -> DataFrame:
-    """``key, is_train`` from ``DataFrame.randomSplit(weights, seed)``.
+    """``key, is_train``: each trip is drawn for training with its share of ``weights``, in one pass.
 
     Random and reproducible only for the same partitioning of the input.
     """
-    train, test = trips.randomSplit(list(weights), seed)
-    return train.select(key, F.lit(True).alias("is_train")).unionByName(
-        test.select(key, F.lit(False).alias("is_train"))
-    )
+    return trips.select(key, (F.rand(seed) < weights[0] / sum(weights)).alias("is_train"))
 
 
 def preview(trips: DataFrame, n: int = 20) -> DataFrame:

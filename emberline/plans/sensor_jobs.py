@@ -31,9 +31,8 @@ def sensor_records_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def shard_union(spark: SparkSession, folder: str) -> DataFrame:
     """All shards merged into one record set, every delivered copy kept."""
-    recs = records(spark, folder)
-    shard_ids = sorted(r.shard_id for r in recs.select("shard_id").distinct().collect())
-    return rec.union_shards(rec.shard_parts(recs, shard_ids)).select(*rec.ENVELOPE_COLUMNS)
+    # the table already holds all shards; rec.union_shards merges inputs that lie apart
+    return records(spark, folder).select(*rec.ENVELOPE_COLUMNS)
 
 
 def stream_resume_from_lease(
@@ -129,19 +128,19 @@ def recent_readings(
 ) -> DataFrame:
     """Valid readings of the last ``horizon`` before ``as_of`` (default: latest arrival).
 
-    Readings are appended to a retention table partitioned by arrival hour,
-    and the window is read back from it with partition pruning.
+    Only readings of that time are parsed and appended to the retention table,
+    which is partitioned by arrival hour, and read back from it.
     """
     recs = records(spark, folder)
+    if as_of_us is None:
+        as_of_us = recs.agg(F.max(F.unix_micros("arrival_ts")).alias("m")).first().m or 0
+    start_us = as_of_us - parse_duration_micros(horizon)
     table = f"{run_dir(spark, 'recent-readings')}/readings"
     write_table(
-        sensors.with_arrival_hour(sensors.valid_readings(recs)),
+        sensors.with_arrival_hour(sensors.valid_readings(sensors.readings_between(recs, start_us, as_of_us))),
         table,
         mode="append",
         partition_by=["arrival_hour"],
     )
-    if as_of_us is None:
-        as_of_us = recs.agg(F.max(F.unix_micros("arrival_ts")).alias("m")).first().m
-    start_us = as_of_us - parse_duration_micros(horizon)
     stored = spark.read.parquet(table)
     return sensors.readings_between(stored, start_us, as_of_us).select(*sensors.READING_COLUMNS)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.operators import clustering, reports, trips
-from emberline.session import read_table, run_dir, spread
+from emberline.session import read_table, run_dir
 from emberline.sinks import read_written, write_table
 from emberline.sources import centers as saved
 from emberline.sources.pickups import csv_rows
@@ -25,8 +25,7 @@ SCORED_COLUMNS = trips.TRIP_COLUMNS + ["prediction"]
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
-    # tokenizing and typing a line is the heavy per-row work of every trip job
-    return spread(read_table(spark, folder, LINES))
+    return read_table(spark, folder, LINES)
 
 
 def typed(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,6 +214,11 @@ def pickups_by_cluster(spark: SparkSession, folder: str) -> DataFrame:
     return reports.by_cluster(scored(spark, folder))
 
 
+def pickups_by_base_cluster(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored pickups per dispatch base and cluster."""
+    return reports.by_base_cluster(scored(spark, folder))
+
+
 def pickups_by_cluster_sql(spark: SparkSession, folder: str) -> DataFrame:
     return reports.by_cluster_sql(spark, scored(spark, folder))
 
@@ -280,30 +284,34 @@ def run_trip_clustering(
 ) -> ClusteringRun:
     """Split, fit on the training trips, score the held-out ones and build the reports.
 
-    The scored rows are persisted because five reports read them.  With
+    Typed trips, scored rows and the five reports are tables of this run.  With
     ``model_path`` the fitted model is saved there (overwriting); with
     ``json_path`` the scored rows are exported as JSON lines.
     """
+    out = run_dir(spark, "trip-clustering")
+    trip_rows = spark.read.parquet(write_table(trip_rows, f"{out}/trips"))  # typed once, read twice
     fitted = clustering.fit_kmeans(training(trip_rows), k=k, max_iter=max_iter, seed=seed)
     print("Final centres:")
     for c in fitted.centers:
         print(f"  {c.cluster}: [{c.lat}, {c.lon}]")
     scored_rows = clustering.with_center_coordinates(
         clustering.assign(held_out(trip_rows), fitted.centers), fitted.centers
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    # reports, export and caller read the scored rows from a table, so nothing stays cached
+    scored_rows = spark.read.parquet(write_table(scored_rows, f"{out}/scored"))
     if model_path:
         fitted.model.write().overwrite().save(model_path)
     if json_path:
         export_scores_json(scored_rows, json_path)
-    return ClusteringRun(
-        centers=fitted.centers,
-        scored=scored_rows,
-        by_calendar_cluster=reports.by_calendar_cluster(scored_rows),
-        by_hour_cluster=reports.by_hour_cluster(scored_rows),
-        by_cluster=reports.by_cluster(scored_rows),
-        by_cluster_sql=reports.by_cluster_sql(spark, scored_rows),
-        by_hour_sql=reports.by_hour_sql(spark, scored_rows),
-    )
+    counts = {
+        "by_calendar_cluster": reports.by_calendar_cluster(scored_rows),
+        "by_hour_cluster": reports.by_hour_cluster(scored_rows),
+        "by_cluster": reports.by_cluster(scored_rows),
+        "by_cluster_sql": reports.by_cluster_sql(spark, scored_rows),
+        "by_hour_sql": reports.by_hour_sql(spark, scored_rows),
+    }
+    written = {name: spark.read.parquet(write_table(report, f"{out}/{name}")) for name, report in counts.items()}
+    return ClusteringRun(centers=fitted.centers, scored=scored_rows, **written)
 
 
 def trip_clustering_report(spark: SparkSession, folder: str) -> DataFrame:

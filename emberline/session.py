@@ -41,27 +41,3 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/emberline/{job}-{uuid.uuid4().hex[:12]}"
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast when it provably holds at most ``max_rows`` rows.
-
-    The bound is checked with a row count, so a side that grows beyond it
-    falls back to the planner's shuffle join instead of being shipped whole
-    to every executor.
-    """
-    from pyspark.sql import functions as F
-
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an under-partitioned input over all cores of the cluster.
-
-    A large input already arrives in many splits and is returned unchanged;
-    only a scan with fewer partitions than the default parallelism (a single
-    small file, say) is shuffled round-robin so per-row work runs in parallel.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 DEFAULT_MODEL = "pickup-zones"
 LEGACY_MODEL = "pickup-zones-legacy"
-MAX_CENTERS = 10_000
 
 
 @dataclass(frozen=True)
@@ -44,15 +43,9 @@ def model_centers(
     )
 
 
-def collect_centers(centers: DataFrame, max_centers: int = MAX_CENTERS) -> list[Center]:
-    """The centres of a model as a list sorted by cluster, checked to be small.
-
-    A model holds k rows; the bound guards against passing a table that is
-    not a model.
-    """
-    rows = centers.orderBy("cluster").limit(max_centers + 1).collect()
-    if len(rows) > max_centers:
-        raise ValueError(f"a model has at most {max_centers} centres")
+def collect_centers(centers: DataFrame) -> list[Center]:
+    """The centres of a model, one row per cluster, as a list sorted by cluster."""
+    rows = centers.orderBy("cluster").collect()
     if not rows:
         raise ValueError("the model has no centres")
     return [Center(int(r.cluster), float(r.lat), float(r.lon)) for r in rows]

@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emberline.session import broadcast_if_small
-
 RECORD_KEY = ["shard_id", "seq"]
 
 ENVELOPE_SCHEMA = T.StructType(
@@ -57,11 +55,6 @@ def union_shards(shards: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), shards)
 
 
-def shard_parts(records: DataFrame, shard_ids: list[int]) -> list[DataFrame]:
-    """The records of each listed shard as its own DataFrame."""
-    return [records.where(F.col("shard_id") == F.lit(s)) for s in shard_ids]
-
-
 def lease_start_positions(leases: DataFrame, app_name: str) -> DataFrame:
     """Per shard, where the consumer ``app_name`` resumes.
 
@@ -78,20 +71,14 @@ def lease_start_positions(leases: DataFrame, app_name: str) -> DataFrame:
     )
 
 
-def records_to_resume(
-    records: DataFrame,
-    leases: DataFrame,
-    app_name: str,
-    max_broadcast_leases: int = 100_000,
-) -> DataFrame:
+def records_to_resume(records: DataFrame, leases: DataFrame, app_name: str) -> DataFrame:
     """Records a restarted consumer still has to process, one per distinct record.
 
     A shard with no lease row for the application starts at the tip, so none
-    of its stored records are read.  The lease side holds one row per shard
-    of one application; it is broadcast only after its size is checked.
+    of its stored records are read.  The planner chooses the join by the
+    measured size of the leases.
     """
-    starts = broadcast_if_small(lease_start_positions(leases, app_name), max_broadcast_leases)
-    joined = records.join(starts, on="shard_id", how="inner")
+    joined = records.join(lease_start_positions(leases, app_name), on="shard_id", how="inner")
     todo = joined.where(
         F.col("read_all") | (F.col("after_seq").isNotNull() & (F.col("seq") > F.col("after_seq")))
     )
@@ -121,17 +108,14 @@ def advanced_leases(processed: DataFrame, leases: DataFrame, app_name: str) -> D
 def read_record_stream(
     spark: SparkSession,
     folder: str,
-    file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """A streaming DataFrame of records landing as Parquet files in ``folder``.
 
-    The envelope schema is declared, never inferred.  Every file is one
+    ``folder`` may be a pattern.  The envelope schema is declared, never inferred.  Every file is one
     input split, so shards are read in parallel by the file source's tasks.
     """
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(folder)

@@ -22,9 +22,7 @@ from emberline.functions.payload import with_parsed_payload
 from emberline.functions.timecols import parse_duration_micros
 from emberline.operators.sensors import HOT_THRESHOLD
 from emberline.operators.windows import WINDOW_LENGTH, WINDOW_SLIDE, window_ends
-from emberline.session import broadcast_if_small
 
-MAX_BROADCAST_BATCHES = 1_000_000
 
 
 def start_arrival_log(records: DataFrame, out: str, trigger: dict) -> StreamingQuery:
@@ -71,11 +69,16 @@ def late_readings(
     Columns ``shard_id, window_end, late_records, late_hot_readings,
     max_lag_seconds``.  Copies of a record count once.
     """
-    marks = broadcast_if_small(batch_watermarks(arrivals, delay), MAX_BROADCAST_BATCHES)
+    marks = batch_watermarks(arrivals, delay)
+    judged = arrivals.join(marks, "batch_id").withColumn(
+        "on_time", F.coalesce(F.unix_micros("arrival_ts") >= F.col("watermark_us"), F.lit(True))
+    )
+    # a record is lost only if none of its copies came in time; its first copy says how late it was
     late = (
-        arrivals.join(marks, "batch_id")
-        .where(F.unix_micros("arrival_ts") < F.col("watermark_us"))
-        .dropDuplicates(["shard_id", "seq"])
+        judged.groupBy("shard_id", "seq")
+        .agg(F.min_by(F.struct("arrival_ts", "data", "watermark_us"), "batch_id").alias("first"), F.max("on_time").alias("on_time"))
+        .where(~F.col("on_time"))
+        .select("shard_id", "seq", "first.*")
     )
     parsed = with_parsed_payload(late)
     rows = parsed.select(

@@ -271,3 +271,32 @@ def test_folder_reader_agrees_with_line_table(spark, scratch):
     from_files = read_csv_folder(spark, str(folder)).drop("file_name")
     from_lines = csv_rows(golden_lines(spark)).select("_c0", "_c1", "_c2", "_c3")
     assert from_files.exceptAll(from_lines).count() == 0 and from_lines.exceptAll(from_files).count() == 0
+
+
+def test_scoring_with_thousands_of_centres(spark):
+    from emberline.sources.centers import Center
+
+    centers = [Center(i, i % 50 + 0.5, i // 50 + 0.25) for i in range(2000)]
+    points = spark.createDataFrame([(3.4, 7.3), (49.9, 39.0), (0.0, 0.0)], "lat double, lon double")
+    got = [r.prediction for r in clustering.assign(points, centers).collect()]
+    want = [min(centers, key=lambda c: ((c.lat - a) ** 2 + (c.lon - b) ** 2, c.cluster)).cluster for a, b in [(3.4, 7.3), (49.9, 39.0), (0.0, 0.0)]]
+    assert got == want
+
+
+def test_legacy_coordinate_of_very_many_digits_is_null(spark):
+    from emberline.functions.tripfields import coordinate_legacy
+
+    rows = spark.createDataFrame([("9" * 40,), ("0" * 40 + "52.5",), ("-13.4",)], "text string")
+    assert [r[0] if r[0] is None else int(r[0]) for r in rows.select(coordinate_legacy(F.col("text"))).collect()] == [None, 53, -13]
+
+
+def test_clustering_run_writes_its_reports(spark, odd):
+    run = trip_jobs.run_trip_clustering(spark, trip_jobs.typed(spark, odd))
+    n = run.scored.count()
+    for report in (run.by_calendar_cluster, run.by_hour_cluster, run.by_cluster, run.by_cluster_sql):
+        assert report.agg({"count": "sum"}).first()[0] == n
+
+
+def test_pickups_by_base_add_up_to_clusters(spark, odd):
+    by_base = trip_jobs.pickups_by_base_cluster(spark, odd).groupBy("prediction").agg(F.sum("count").alias("count"))
+    assert sorted(map(tuple, by_base.collect())) == sorted(map(tuple, trip_jobs.pickups_by_cluster(spark, odd).collect()))
