@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.llm.frames import joined_bytes, materialize, slices, word_keys
+from emberline.llm.frames import WORDS_SLICE, joined_bytes, materialize, slices, word_keys
 
 DEPTH = 4
 #: Never part of UTF-8: stands before and after every text.
@@ -58,7 +58,7 @@ def _merge(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
 def _count_block(key: tuple, table: pa.Table) -> pa.Table:
     """Every word and gram of a block's texts, with its count in the training texts among them."""
     keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for part in slices(table.to_batches()):
+    for part in slices(table.to_batches(), limit=WORDS_SLICE):
         raw, ends = joined_bytes(part.column("text"))
         train = part.column("train").to_numpy(zero_copy_only=False)
         for found, starts in (words(raw, ends), grams(raw, ends)):
@@ -79,7 +79,7 @@ def _score_block(key: tuple, table: pa.Table, values: pa.Table) -> pa.Table:
     order = np.argsort(keys)
     keys, value = keys[order], values.column("value").to_numpy()[order]
     out = []
-    for part in slices(table.to_batches()):
+    for part in slices(table.to_batches(), limit=WORDS_SLICE):
         raw, ends = joined_bytes(part.column("text"))
         found, starts = words(raw, ends)
         count = value[np.searchsorted(keys, found)] if len(found) else np.zeros(0)

@@ -19,7 +19,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.frames import ODD, id_and_text, joined_bytes, slices, word_keys
+from emberline.llm.frames import ODD, WORDS_SLICE, id_and_text, joined_bytes, slices, word_keys
 
 #: Test items are searched in blocks of about so many bytes; each block goes to all executors.
 ITEM_BYTES = 8 << 20
@@ -111,7 +111,7 @@ def contained_items(
     for index in _indexes(items, shingle, containment, item_id_col, item_text_col):
 
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
-            for part in slices(batches):
+            for part in slices(batches, limit=WORDS_SLICE):
                 rows, ids, shares = ([x[i] for x in hits] for hits in [index.search(part.column("text"))] for i in range(3))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(ids, pa.int64()), pa.array(shares, pa.float64())], ["doc_id", "item_id", "containment"]
@@ -130,7 +130,7 @@ def without_test_items(
     for index in _indexes(items, shingle, containment, item_id_col, item_text_col):
 
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
-            for part in slices(batches, text_col):
+            for part in slices(batches, text_col, WORDS_SLICE):
                 clean = np.ones(part.num_rows, bool)
                 clean[[r for r, _, _ in index.search(part.column(text_col).fill_null(""))]] = False
                 yield part.filter(pa.array(clean))

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from emberline.session import run_dir
 
-SLICE_BYTES = 4 << 20
+#: Numbers for every byte take eight times as much and more, so slices stay small.
+SLICE_BYTES = 2 << 20
+WORDS_SLICE = 1 << 20
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -92,7 +94,7 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Ta
         yield pa.Table.from_batches(held)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse, and a random number for each byte, upper case as lower."""
     up, down = np.full(n, ODD, np.uint64), np.full(n, pow(int(ODD), -1, 1 << 64), np.uint64)
@@ -112,7 +114,7 @@ def word_keys(raw: np.ndarray, ends: np.ndarray, blank: np.ndarray) -> tuple[np.
     cut[ends] = True
     first = np.flatnonzero((np.r_[True, blank[:-1]] | cut[:-1])[: len(raw)] & ~blank)
     stop = np.flatnonzero((np.r_[blank[1:], True] | cut[1:])[: len(raw)] & ~blank) + 1
-    up, down, letters = _powers(1 << max(16, len(raw).bit_length()))
+    up, down, letters = _powers(max(WORDS_SLICE, 1 << (len(raw) - 1).bit_length() if len(raw) else 1))
     total = np.r_[np.uint64(0), np.cumsum(letters[raw] * up[: len(raw)])]
     key = (total[stop] - total[first]) * down[first]
     key ^= key >> np.uint64(31)

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.frames import SLICE_BYTES, id_and_text, joined_bytes, materialize, slices, sorted_groups
+from emberline.llm.frames import id_and_text, joined_bytes, materialize, slices, sorted_groups
 
 GRAM = 16
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -234,7 +234,7 @@ def repeated_suffixes(docs: DataFrame, depth: int) -> DataFrame:
 
     def cut(gram: int, listed: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in slices(batches, limit=SLICE_BYTES):
+            for part in slices(batches):
                 raw, ends = joined_bytes(part.column("text"))
                 ids = part.column("doc_id").to_numpy(zero_copy_only=False)
                 if listed:
