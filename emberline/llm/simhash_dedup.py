@@ -123,8 +123,8 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
-            for i in range(0, len(bits), 8192):
-                rows, anchors, home = _anchors(bits[i : i + 8192], max_bits)
+            for i in range(0, len(bits), 512):  # each visits about sixty anchors, found among five hundred
+                rows, anchors, home = _anchors(bits[i : i + 512], max_bits)
                 yield pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(bits[i + rows].view(np.int64)), pa.array(home)], ["anchor", "bits", "home"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
