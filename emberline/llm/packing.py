@@ -98,13 +98,12 @@ def pack(docs: DataFrame, length: int = 1024, end_id: int = 0, tokenizer: str |
     source = tokenizer_json(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end, closing = encoder(source).encode, np.array([end_id], "<u4").tobytes(), sentence_ends(source)
+        words, closing = encoder(source), sentence_ends(source)
         sequence = TaskContext.get().partitionId() * PER_TASK
         for batch in slices(batches):
-            coded = [encode(t) + end for t in batch.column("text").to_pylist()]
-            ends = np.r_[0, np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded)))] // 4
-            data = memoryview(b"".join(coded))
-            places, costs = possible_cuts(np.frombuffer(data, "<u4"), ends[1:], closing)
+            ids, ends = words.encode(batch.column("text"), end_id)
+            data = memoryview(ids).cast("B")
+            places, costs = possible_cuts(ids, ends[1:], closing)
             cuts = best_cuts(places, costs, length)
             # pieces lie between neighbouring cuts or ends of documents
             edges = np.union1d(cuts, ends)

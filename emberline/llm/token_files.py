@@ -43,12 +43,11 @@ def write_token_files(
     source = tokenizer_json(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text, end, part, done = encoder(source).encode, np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId(), 0
+        words, part, done = encoder(source), TaskContext.get().partitionId(), 0
         for batch in slices(batches):
-            coded = [encode_text(t) + end for t in batch.column("text").to_pylist()]
-            size = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
-            ends = np.r_[0, np.cumsum(size)]
-            ids = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(coded), np.int32)))
+            coded, ends = words.encode(batch.column("text"), end_id)
+            size = np.diff(ends)
+            ids = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(coded.view(np.int32)))
             columns = [batch.column("doc_id"), pa.array(np.full(len(size), part, np.int32)), pa.array(done + ends[:-1]), pa.array(size.astype(np.int32)), ids]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "part", "part_start", "n_tokens", "ids"])
             done += int(ends[-1])

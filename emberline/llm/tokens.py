@@ -1,9 +1,9 @@
 """Token ids of whole texts by a public tokenizer, with repeated words encoded once.
 
-Byte-level tokenizers cut a text into words before merging, and never merge
-across a single blank that stands between two visible characters.  A text cut
-at such blanks therefore gets the same ids piece by piece, and pieces repeat so
-often that looking them up is much cheaper than encoding them again.
+Byte-level tokenizers cut a text into words before merging, and a blank that a
+visible character follows always begins a word.  A text cut before such blanks
+therefore gets the same ids piece by piece, and pieces repeat so often that
+looking them up is much cheaper than encoding them again.
 """
 
 from __future__ import annotations
@@ -12,9 +12,14 @@ import os
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+
+from emberline.llm.frames import joined_bytes
 
 #: After so many new pieces those not met again since are forgotten, which bounds a worker's memory.
 REMEMBERED = 200_000
+#: Bytes that may begin white space or a control character: a blank before them begins no word for certain.
+UNSURE = np.isin(np.arange(256), [*range(33), 127, 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 def tokenizer_json(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -25,49 +30,55 @@ def tokenizer_json(path: str | None = None, name: str = "byte_bpe_50k.json") ->
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], name)).read_text("utf-8")
 
 
+def _pieces(raw: np.ndarray, ends: np.ndarray) -> tuple[pa.StringArray, np.ndarray]:
+    """Joined texts cut before the blanks that begin a word, and where each text's pieces begin."""
+    cut = np.zeros(len(raw) + 1, bool)
+    cut[:-2] = (raw[:-1] == 32) & ~UNSURE[raw[1:]]
+    cut[ends[1:] - 1] = False  # what follows a text's last blank is another text
+    cut[ends] = True
+    at = np.flatnonzero(cut)
+    pieces = pa.StringArray.from_buffers(len(at) - 1, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(raw)))
+    return pieces, np.searchsorted(at, ends)
+
+
 class PieceEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens being added."""
+    """Encodes texts to unsigned 32-bit ids, without special tokens being added."""
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[str, bytes | None] = {}
-        self.older: dict[str, bytes | None] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def encode(self, text: str) -> bytes:
-        pieces = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
-        try:
-            return b"".join(map(self.known.__getitem__, pieces))
-        except KeyError:
-            self._learn(pieces)
-        except TypeError:
-            return self._encode([text])[0]
-        return self.encode(text)
-
-    def _learn(self, pieces: list[str]) -> None:
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' ids in one array, each text closed by ``end_id``, and the offsets where each starts and ends."""
+        pieces, bounds = _pieces(*joined_bytes(texts))
+        words = pieces.dictionary_encode()
+        codes = self._codes(words.dictionary.to_pylist())
+        size = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
+        place = np.cumsum(size) - size
+        which = words.indices.to_numpy()
+        each = size[which]
+        stops = np.r_[0, np.cumsum(each)]
+        ids = np.frombuffer(b"".join(codes), "<u4")[np.repeat(place[which] - stops[:-1], each) + np.arange(stops[-1])]
+        ends = stops[bounds]
+        return np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))
+
+    def _codes(self, words: list[str]) -> list[bytes]:
+        """The ids of different pieces, as bytes."""
         if len(self.known) > REMEMBERED:
             self.known, self.older = {}, self.known
         known, older = self.known, self.older
-        new = [p for p in set(pieces) if p not in known]
-        known.update((p, older[p]) for p in new if p in older)
-        new = [p for p in new if p not in older]
-        for p in new:
-            word = p[1:] if p[:1] == " " else p
-            if not word or word[0].isspace() or word[-1].isspace():
-                # white space beside the blank makes one word of both: such texts are encoded whole
-                known[p] = None
-        new = [p for p in new if p not in known]
-        # a closing mark after a letter is a word of its own
-        parts = [(p[:-1], p[-1]) if p[-1] in ".," and p[-2:-1].isalpha() else (p, "") for p in new]
-        missing = list({x for pair in parts for x in pair if x and x not in known})
-        known.update(zip(missing, self._encode(missing)))
-        known.update((p, known[a] + known[b]) for p, (a, b) in zip(new, parts) if b)
+        new = [w for w in words if w not in known]
+        known.update((w, older[w]) for w in new if w in older)
+        new = [w for w in new if w not in older]
+        for i in range(0, len(new), 10_000):
+            part = new[i : i + 10_000]
+            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            known.update(zip(part, (np.array(x.ids, "<u4").tobytes() for x in found)))
+        return [known[w] for w in words]
 
 
 _encoders: dict[int, PieceEncoder] = {}
