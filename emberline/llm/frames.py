@@ -8,6 +8,7 @@ handled alone.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 
 from emberline.session import run_dir
 
+#: The C library's own call for this, where it has one.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", lambda pad: 0)
+
 #: Numbers for every byte take eight times as much and more, so slices stay small.
 SLICE_BYTES = 2 << 20
 WORDS_SLICE = 1 << 20
@@ -53,6 +57,14 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             stop = max(start + 1, int(np.searchsorted(sizes, done + limit, side="right")))
             yield batch.slice(start, stop - start)
             start, done = stop, int(sizes[stop - 1])
+        del batch
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give memory that is free again back to the system: workers wait for their next task beside other processes."""
+    pa.default_memory_pool().release_unused()
+    _trim(0)
 
 
 def value_lengths(column: pa.Array) -> np.ndarray:
@@ -92,6 +104,8 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Ta
         held.append(batch.slice(cut))
     if held:
         yield pa.Table.from_batches(held)
+        held.clear()
+    release_memory()
 
 
 @lru_cache(maxsize=1)
