@@ -25,6 +25,9 @@ _trim = getattr(ctypes.CDLL(None), "malloc_trim", lambda pad: 0)
 #: Numbers for every byte take eight times as much and more, so slices stay small.
 SLICE_BYTES = 2 << 20
 WORDS_SLICE = 1 << 20
+#: Texts that go to a worker at once: a little less than whole slices, so that the last one is no scrap.
+BATCH_BYTES = 4 * SLICE_BYTES - (SLICE_BYTES >> 2)
+BATCH_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -39,7 +42,14 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The two columns an operator reads, as ``doc_id`` and ``text``; a null text is an empty one."""
+    """The two columns an operator reads, as ``doc_id`` and ``text``; a null text is an empty one.
+
+    Ten thousand texts at once can be very large, so a session that sets no
+    size for Arrow batches gets one.
+    """
+    conf = docs.sparkSession.conf
+    if conf.get(BATCH_KEY, None) is None:
+        conf.set(BATCH_KEY, str(BATCH_BYTES))
     return docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
