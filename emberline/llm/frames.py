@@ -9,16 +9,19 @@ handled alone.
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.session import run_dir
 
+T = TypeVar("T")
 #: The C library's own call for this, where it has one.
 _trim = getattr(ctypes.CDLL(None), "malloc_trim", lambda pad: 0)
 
@@ -58,6 +61,8 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that ``column`` holds at most ``limit`` bytes in each, or one row."""
+    for key in [k for k, (stage, _) in _kept.items() if stage != _stage()]:
+        del _kept[key]
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -71,6 +76,22 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
         release_memory()
 
 
+#: What this worker keeps between tasks, and the stage that asked for it last.
+_kept: dict[object, tuple[int | None, object]] = {}
+
+
+def _stage() -> int | None:
+    task = TaskContext.get()
+    return task.stageId() if task else None
+
+
+def keep_for_stage(key: object, make: Callable[[], T]) -> T:
+    """What ``make`` gives, made once for all of a stage's tasks in this worker and dropped by later stages that do not ask for it."""
+    value = _kept[key][1] if key in _kept else make()
+    _kept[key] = (_stage(), value)
+    return value
+
+
 def release_memory() -> None:
     """Give memory that is free again back to the system: workers wait for their next task beside other processes."""
     pa.default_memory_pool().release_unused()

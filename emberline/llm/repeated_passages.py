@@ -64,7 +64,9 @@ def window_hashes(raw: np.ndarray, size: int, start: np.ndarray | None = None, h
         have = 8
     while have < size:
         step = min(have, size - have)
-        start = _mixed(start[: len(start) - step] * ODD + start[step:])
+        longer = start[: len(start) - step] * ODD
+        longer += start[step:]
+        start = _mixed(longer)
         have += step
     return start
 
@@ -89,6 +91,7 @@ def _runs(raw: np.ndarray, ends: np.ndarray, depth: int, gram: int, first: np.nd
     grams = window_hashes(raw, gram)
     digit = _sliding_min(grams, span)
     whole = window_hashes(raw, depth, grams, gram)
+    del grams
     change = np.zeros(len(digit) + 1, np.int8)
     np.add.at(change, first, 1)
     np.add.at(change, first + size, -1)

@@ -14,7 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
-from emberline.llm.frames import joined_bytes
+from emberline.llm.frames import joined_bytes, keep_for_stage
 
 #: After so many new pieces those not met again since are forgotten, which bounds a worker's memory.
 REMEMBERED = 200_000
@@ -81,13 +81,6 @@ class PieceEncoder:
         return [known[w] for w in words]
 
 
-_encoders: dict[int, PieceEncoder] = {}
-
-
 def encoder(tokenizer: str) -> PieceEncoder:
-    """This worker's encoder for a tokenizer, kept between tasks with the words it has learned."""
-    key = hash(tokenizer)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = PieceEncoder(tokenizer)
-    return _encoders[key]
+    """This worker's encoder for a tokenizer, kept for the stage's next tasks with the words it has learned."""
+    return keep_for_stage(hash(tokenizer), lambda: PieceEncoder(tokenizer))
