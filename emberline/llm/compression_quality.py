@@ -4,6 +4,10 @@ One zstandard dictionary is built from good texts and one from bad ones.  A
 text compresses better with the dictionary of its own kind; the difference,
 divided by the text's size, is turned into a probability by logistic
 regression on the labelled texts.
+
+A compressor soon finds more in the text itself than in its dictionary, so
+texts are compressed in pieces that each start with the dictionary alone.  That
+way the end of a long text counts as much as its beginning.
 """
 
 from __future__ import annotations
@@ -19,8 +23,7 @@ from pyspark.sql import functions as F
 
 from emberline.llm.frames import id_and_text, slices
 
-#: Texts longer than this are not learned from, so the learned sample has a bound.
-LEARNED_BYTES = 20_000
+PIECE_BYTES = 8 << 10
 LEVEL = 3
 
 
@@ -48,7 +51,8 @@ class CompressionClassifier:
                 words.precompute_compress(level=LEVEL)
                 self._tools.append(zstandard.ZstdCompressor(dict_data=words, write_content_size=False, write_dict_id=False))
         raw = text.encode("utf-8", "surrogatepass")
-        good, bad = (len(t.compress(raw)) for t in self._tools)
+        pieces = [raw[i : i + PIECE_BYTES] for i in range(0, len(raw), PIECE_BYTES)] or [raw]
+        good, bad = (sum(len(t.compress(piece)) for piece in pieces) for t in self._tools)
         gap = (bad - good) / max(1, min(good, bad))
         rate = min(1.0, min(good, bad) / max(1, len(raw)))
         return 1.0, gap, gap * min(1.0, len(raw) / 1000), rate, max(0.0, 0.3 - rate)
@@ -68,31 +72,38 @@ def _regression(x: np.ndarray, y: np.ndarray, steps: int = 50, ridge: float = 1e
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = 3000, dictionary_bytes: int = 64 << 10, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> CompressionClassifier:
-    """Learn from at most ``sample`` labelled texts of each kind, picked by a hash of their ids.
+    """Learn from labelled texts of any length, ``2 * sample`` of each kind at most, picked by a hash of their ids.
 
     ``labels`` has one row for each text that may be learned from.  A third of
-    the sample builds the dictionaries' calibration, the rest the dictionaries.
-    With one kind missing, every text gets the same score.
+    the texts, each as a whole, calibrates the score; the dictionaries come from
+    ``sample`` pieces of each kind at most, from all over the other texts.  With
+    one kind missing, every text gets the same score.
     """
     chosen = labels.select(F.col(id_col).cast("long").alias("doc_id"), F.col(label_col).alias("label")).where("doc_id is not null")
     picked = None
     for kind in (0, 1):
-        # twice as many, as very long and empty texts are left out below
         some = chosen.where(F.col("label") == kind).orderBy(F.xxhash64("doc_id")).limit(2 * sample)
         picked = some if picked is None else picked.unionByName(some)
-    rows = (
-        id_and_text(docs, id_col, text_col).join(F.broadcast(picked), "doc_id")
-        .where(F.octet_length("text").between(1, LEARNED_BYTES))
-        .orderBy(F.xxhash64("doc_id", F.lit(1))).select("label", "text").limit(4 * sample).collect()
-    )
-    kinds = [[r.text for r in rows if r.label == kind][:sample] for kind in (0, 1)]
-    if min(map(len, kinds)) < 20:
-        share = (len(kinds[1]) + 1) / (len(kinds[0]) + len(kinds[1]) + 2)
-        return CompressionClassifier(b" " * 8, b" " * 8, np.array([np.log(share / (1 - share)), 0, 0, 0, 0]))
-    bad, good = (_dictionary([t.encode() for t in texts[len(texts) // 3 :]], dictionary_bytes) for texts in kinds)
-    model = CompressionClassifier(good, bad, np.zeros(5))
-    held = [(model.features(t), kind) for kind, texts in enumerate(kinds) for t in texts[: len(texts) // 3]]
-    model.weights = _regression(np.array([f for f, _ in held]), np.array([k for _, k in held]))
+    texts = id_and_text(docs, id_col, text_col).join(F.broadcast(picked), "doc_id").where("text != ''")
+    held = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) == 0
+    starts = F.sequence(F.lit(0), F.octet_length("text") - 1, F.lit(PIECE_BYTES))
+    pieces = texts.where(~held).select("doc_id", "label", F.col("text").cast("binary").alias("raw"), F.explode(starts).alias("start"))
+    pieces = pieces.select("label", F.xxhash64("doc_id", "start").alias("turn"), F.substring("raw", F.col("start") + 1, F.lit(PIECE_BYTES)).alias("piece"))
+    bad, good = ([bytes(r.piece) for r in pieces.where(F.col("label") == kind).orderBy("turn", "piece").limit(sample).collect()] for kind in (0, 1))
+    share = (len(good) + 1) / (len(bad) + len(good) + 2)
+    undecided = CompressionClassifier(b" " * 8, b" " * 8, np.array([np.log(share / (1 - share)), 0, 0, 0, 0]))
+    if min(len(bad), len(good)) < 14:
+        return undecided
+    model = CompressionClassifier(_dictionary(good, dictionary_bytes), _dictionary(bad, dictionary_bytes), np.zeros(5))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            yield pa.RecordBatch.from_arrays([part.column("label"), pa.array(map(model.features, part.column("text").to_pylist()), pa.list_(pa.float64()))], ["label", "features"])
+
+    known = sorted(texts.where(held).select(F.col("label").cast("int").alias("label"), "text").mapInArrow(measure, "label int, features array<double>").collect())
+    if len({r.label for r in known}) < 2:
+        return undecided
+    model.weights = _regression(np.array([r.features for r in known]), np.array([r.label for r in known]))
     return model
 
 

@@ -113,6 +113,22 @@ def test_quality_on_texts_not_learned_from(spark):
     assert compression_quality.keep_good(docs, model).count() == sum(s >= 0.3 for s in got.values())
 
 
+def test_quality_of_long_texts(spark):
+    # both kinds are invented words; the bad ones end in other syllables
+    def text(i, words):
+        return prose(i, words) if i % 2 else re.sub(r"\b(\w+)", r"\1zu", prose(i, words))
+
+    docs = spark.createDataFrame([(i, text(i, 80)) for i in range(400)], "doc_id long, text string")
+    model = compression_quality.fit(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) quality"))
+    for i in (1000, 1001):
+        gaps = [model.features(text(i, words))[1] for words in (3000, 16000)]
+        assert gaps[1] / gaps[0] > 0.7
+    # long texts are learned from too
+    docs = docs.withColumn("text", F.repeat(F.concat("text", F.lit(" ")), 50))
+    model = compression_quality.fit(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) quality"))
+    assert model.score(text(1000, 80)) < model.score(text(1001, 80))
+
+
 def test_license_words_and_rules(spark, docs):
     for r, d in zip(license_scan.scan_licenses(docs).orderBy("doc_id").collect(), docs.orderBy("doc_id").collect(), strict=True):
         plain = re.sub("[A-Z]", lambda m: m[0].lower(), d.text or "")
