@@ -18,31 +18,39 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 #: Phrases that name a licence wherever their words stand side by side.
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+#: Words that are a licence's name only beside another licence's, as in "MIT or GPL".
+BESIDE = "{0}(?= (and|or) (the )?(gnu )?({1}))|(?<=({1})( licen[cs]e)?( v?[1-4])?( [0-9])? (and|or) (the )?){0}"
+
 #: Names: ``label: other words for it``, each as a regular expression over lower-case words set apart by one blank.
 NAMES = {
-    "mit": "mit licen[cs]ed|expat licen[cs]e|x11 licen[cs]e|licen[cs]ed under (the )?mit",
+    "mit": "mit( x11| expat)?( style| type)? licen[cs]ed?|" + BESIDE.format("mit", "[al]?gpl|apache|bsd|mpl") + "|expat licen[cs]e|x11 licen[cs]e|licen[cs]ed under (the )?mit",
     "mit-0": "mit 0|mit no attribution",
-    "apache-1.1": "apache (software )?licen[cs]e (version )?1 1",
-    "apache-2.0": "apache (software )?licen[cs]e (version )?2( 0)?|apache 2 0|licen[cs]ed under (the )?apache",
-    "gpl-1.0": "gpl (version |v)?1( 0)?|general public licen[cs]e (version |v)1",
-    "gpl-2.0": "gpl ?(version |v)?2( 0)?|general public licen[cs]e (version |v)2",
-    "gpl-3.0": "gpl ?(version |v)?3( 0)?|general public licen[cs]e (version |v)3",
-    "lgpl": "lgpl|(lesser|library) general public licen[cs]e",
+    "apache": "apache( software)?( style)? licen[cs]ed?|" + BESIDE.format("apache", "[al]?gpl|mit|bsd|mpl"),
+    "apache-1.0": "apache (software )?licen[cs]e (version |v)?1 0|apache 1 0",
+    "apache-1.1": "apache (software )?licen[cs]e (version |v)?1 1|apache 1 1",
+    "apache-2.0": "apache (software )?licen[cs]e (version |v)?2( 0)?|apache v?2( 0)?|licen[cs]ed under (the )?apache",
+    "gpl": "gpl( licen[cs]ed?)?|general public licen[cs]e|gnu (public )?licen[cs]e",
+    "gpl-1.0": "gpl( licen[cs]e)? ?(version |v)?1( 0)?|general public licen[cs]e (version |v)1",
+    "gpl-2.0": "gpl( licen[cs]e)? ?(version |v)?2( 0)?|general public licen[cs]e (version |v)2",
+    "gpl-3.0": "gpl( licen[cs]e)? ?(version |v)?3( 0)?|general public licen[cs]e (version |v)3",
+    "lgpl": "lgpl( licen[cs]ed?)?|lesser gpl|(lesser|library) general public licen[cs]e",
+    "lgpl-2.0": "lgpl ?(version |v)?2( 0)?|(lesser|library) general public licen[cs]e (version |v)2( 0)?",
     "lgpl-2.1": "lgpl ?(version |v)?2 1|lesser general public licen[cs]e (version |v)2 1",
     "lgpl-3.0": "lgpl ?(version |v)?3( 0)?|lesser general public licen[cs]e (version |v)3",
-    "agpl-3.0": "agpl( ?(version |v)?3( 0)?)?|affero general public licen[cs]e",
+    "agpl-3.0": "agpl( ?(version |v)?3( 0)?)?|affero general public licen[cs]e( (version |v)3)?|affero gpl|agpl licen[cs]ed?",
     "gfdl": "gfdl|free documentation licen[cs]e",
-    "bsd": "bsd licen[cs]e|licen[cs]ed under (the )?bsd|berkeley software distribution",
+    "bsd": "bsd licen[cs]ed?|bsd (style|type|like)( licen[cs]ed?)?|" + BESIDE.format("bsd", "[al]?gpl|mit|apache|mpl") + "|licen[cs]ed under (the )?bsd|berkeley software distribution",
     "bsd-2-clause": "bsd 2( clause)?|(simplified|freebsd|2 clause|two clause) bsd|freebsd licen[cs]e",
     "bsd-3-clause": "bsd 3( clause)?|(modified|new|revised|3 clause|three clause) bsd",
     "bsd-4-clause": "bsd 4( clause)?|(original|4 clause|four clause) bsd",
-    "isc": "isc licen[cs]e",
-    "zlib": "zlib( libpng)? licen[cs]e",
+    "isc": "isc( style)? licen[cs]ed?|internet systems consortium licen[cs]e",
+    "zlib": "zlib( libpng)?( style)? licen[cs]ed?",
     "libpng": "libpng licen[cs]e",
+    "mpl-1.0": "mpl ?1 0|mozilla public licen[cs]e (version |v)?1 0",
     "mpl-1.1": "mpl ?1 1|mozilla public licen[cs]e (version |v)?1 1",
-    "mpl-2.0": "mpl ?2( 0)?|mozilla public licen[cs]e( (version |v)?2( 0)?)?",
+    "mpl-2.0": "mpl ?(version |v)?2( 0)?|mpl licen[cs]ed?|under (the )?mpl|mozilla licen[cs]e|mozilla public licen[cs]e( (version |v)?2( 0)?)?",
     "epl-1.0": "epl ?1( 0)?|eclipse public licen[cs]e (version |v)?1( 0)?",
-    "epl-2.0": "epl ?2( 0)?|eclipse public licen[cs]e( (version |v)?2( 0)?)?",
+    "epl-2.0": "epl ?(version |v)?2( 0)?|epl licen[cs]ed?|under (the )?epl|eclipse licen[cs]e|eclipse public licen[cs]e( (version |v)?2( 0)?)?",
     "edl": "eclipse distribution licen[cs]e",
     "cddl": "cddl( ?1 [01])?|common development and distribution licen[cs]e",
     "cpl-1.0": "common public licen[cs]e",
@@ -90,6 +98,100 @@ NAMES = {
     "commons-clause": "commons clause",
     "polyform": "polyform (noncommercial|shield|strict|small business|free trial|internal use|perimeter)",
     "openrail": "openrail( m| s)?|responsible ai licen[cs]e",
+    "apsl": "apsl( ?[12] [0-2])?|apple public source licen[cs]e",
+    "aal": "attribution assurance licen[cs]e",
+    "adobe": "adobe (glyph list|source code) licen[cs]e",
+    "afmparse": "afmparse licen[cs]e",
+    "aladdin": "aladdin free public licen[cs]e",
+    "anti-996": "anti 996 licen[cs]e",
+    "apl-1.0": "adaptive public licen[cs]e",
+    "blueoak-1.0": "blue ?oak( model)? licen[cs]e",
+    "bittorrent": "bittorrent open source licen[cs]e",
+    "borceux": "borceux licen[cs]e",
+    "bsd-0-clause": "0bsd|zero clause bsd|bsd (0|zero) clause",
+    "bsd-1-clause": "bsd 1 clause|(1|one) clause bsd",
+    "bsd-protection": "bsd protection licen[cs]e",
+    "bzip2": "bzip2 licen[cs]e",
+    "caldera": "caldera licen[cs]e",
+    "catosl": "computer associates trusted open source licen[cs]e",
+    "cecill": "cecill( [abc])?( licen[cs]e)?",
+    "cern-ohl": "cern ohl( [psw])?|cern open hardware licen[cs]e",
+    "clartistic": "clarified artistic licen[cs]e",
+    "cnri": "cnri( python| jython)? licen[cs]e",
+    "condor": "condor public licen[cs]e",
+    "copyfree": "copyfree licen[cs]e",
+    "cpal-1.0": "cpal|common public attribution licen[cs]e",
+    "cpol": "cpol|code project open licen[cs]e",
+    "cua-opl": "cua office public licen[cs]e",
+    "d-fsl": "d fsl|deutsche freie software lizenz|german free software licen[cs]e",
+    "doc": "doc software licen[cs]e",
+    "efl": "eiffel forum licen[cs]e",
+    "entessa": "entessa public licen[cs]e",
+    "erlang": "erlang public licen[cs]e",
+    "eudatagrid": "eu datagrid software licen[cs]e",
+    "frameworx": "frameworx open licen[cs]e",
+    "freetype": "freetype( project)? licen[cs]e|ftl licen[cs]e",
+    "functional-source": "functional source licen[cs]e",
+    "gemma": "gemma (licen[cs]e|terms of use)",
+    "glide": "3dfx glide licen[cs]e|glide general public licen[cs]e",
+    "gsoap": "gsoap public licen[cs]e",
+    "hippocratic": "hippocratic licen[cs]e",
+    "hpnd": "hpnd|historical permission notice and disclaimer",
+    "icu": "icu licen[cs]e",
+    "ijg": "ijg licen[cs]e|independent jpeg group licen[cs]e",
+    "imagemagick": "imagemagick licen[cs]e",
+    "info-zip": "info zip licen[cs]e",
+    "intel": "intel (open source|simplified software) licen[cs]e",
+    "interbase": "interbase public licen[cs]e",
+    "ipa": "ipa font licen[cs]e",
+    "jasper": "jasper licen[cs]e",
+    "latex": "lppl( ?1 [0-3]c?)?|latex project public licen[cs]e",
+    "libtiff": "libtiff licen[cs]e",
+    "liliq": "liliq( p| r)?",
+    "llama": "llama( [2-4]( [0-9])?)? community licen[cs]e",
+    "lucent": "lucent public licen[cs]e",
+    "miros": "miros licen[cs]e",
+    "motosoto": "motosoto licen[cs]e",
+    "multics": "multics licen[cs]e",
+    "nasa": "nasa open source agreement",
+    "naumen": "naumen public licen[cs]e",
+    "ncsa": "(university of illinois )?ncsa( open source)? licen[cs]e",
+    "netcdf": "netcdf licen[cs]e",
+    "nethack": "nethack general public licen[cs]e",
+    "netscape": "netscape public licen[cs]e|npl 1 [01]",
+    "nokia": "nokia open source licen[cs]e",
+    "nposl-3.0": "non profit open software licen[cs]e",
+    "oclc": "oclc research public licen[cs]e",
+    "ogl": "open government licen[cs]e",
+    "oldap": "openldap public licen[cs]e|openldap licen[cs]e",
+    "open-game": "open game licen[cs]e",
+    "open-publication": "open publication licen[cs]e",
+    "opencontent": "opencontent licen[cs]e|open content licen[cs]e",
+    "parity": "parity public licen[cs]e",
+    "phorum": "phorum licen[cs]e",
+    "prosperity": "prosperity public licen[cs]e",
+    "qpl": "qpl( ?1 0)?|q public licen[cs]e",
+    "rpl": "reciprocal public licen[cs]e",
+    "rpsl": "realnetworks public source licen[cs]e",
+    "ricoh": "ricoh source code public licen[cs]e",
+    "scea": "scea shared source licen[cs]e",
+    "sgi": "sgi free software licen[cs]e",
+    "simpl": "simple public licen[cs]e",
+    "sissl": "sissl|sun industry standards source licen[cs]e",
+    "spl": "sun public licen[cs]e",
+    "tcl": "tcl( tk)? licen[cs]e",
+    "tmate": "tmate open source licen[cs]e",
+    "unicode": "unicode( data files and software)? licen[cs]e",
+    "upl-1.0": "universal permissive licen[cs]e",
+    "vim": "vim licen[cs]e",
+    "vsl": "vovida software licen[cs]e",
+    "w3c": "w3c( software)?( notice and)? licen[cs]e",
+    "watcom": "sybase open watcom public licen[cs]e",
+    "wxwindows": "wxwindows( library)? licen[cs]e|wxwidgets licen[cs]e",
+    "xfree86": "xfree86 licen[cs]e",
+    "yahoo": "yahoo public licen[cs]e",
+    "zend": "zend( engine)? licen[cs]e",
+    "zpl": "zope public licen[cs]e",
     "public-domain": "(released|placed|dedicated|is) (in|into|to) the public domain",
     "proprietary": "all rights reserved|proprietary and confidential|unauthorized copying of this file",
 }
@@ -137,7 +239,8 @@ HINTS = (
     "licen", "unlicen", "gpl", "lgpl", "agpl", "bsd", "mpl", "epl", "cddl", "eupl", "pddl", "sspl", "busl", "wtfpl", "odbl", "gfdl", "cdla", "ofl 1 1", "apache 2", "mit 0", "mit no",
     "ms pl", "ms rl", "mulan", "odc by", "cc by", "cc0", "cc zero", "creative commons", "commons clause", "open data", "beerware", "beer ware", "same terms as", "public domain", "rights reserved", "proprietary",
     "unauthorized copying", "permission", "redistribution and use", "bitstream vera", "openrail", "polyform", "berkeley software", "software is provided",
-    "copyright", "verbatim", "accompanying materials", "free software", "confidential",
+    "0bsd", "apache 1", "apache v2", "apache and", "apache or", "mit and", "mit or", "apsl", "cecill", "cern ohl", "cpal", "cpol", "d fsl", "deutsche freie", "gemma terms", "hpnd", "lppl", "liliq", "lesser gpl", "affero gpl",
+    "nasa open source", "npl 1", "qpl", "sissl", "copyright", "verbatim", "accompanying materials", "free software", "confidential",
 )
 
 
@@ -199,10 +302,10 @@ def _detections(text: Column, rules: Column) -> Column:
             F.regexp_extract_all(text, rule["pattern"], F.lit(0)),
             F.struct(F.lit(1).alias("next"), F.array().cast("array<struct<first:int,last:int,priority:int,label:string>>").alias("found")),
             lambda state, match: F.struct(
-                (F.call_function("locate", match, text, state["next"]) + F.length(match) - 1).alias("next"),
+                (F.call_function("locate", F.concat(match, F.lit(" ")), text, state["next"]) + F.length(match) - 1).alias("next"),
                 F.concat(state["found"], F.array(F.struct(
-                    F.call_function("locate", match, text, state["next"]).alias("first"),
-                    (F.call_function("locate", match, text, state["next"]) + F.length(match) - 1).alias("last"),
+                    F.call_function("locate", F.concat(match, F.lit(" ")), text, state["next"]).alias("first"),
+                    (F.call_function("locate", F.concat(match, F.lit(" ")), text, state["next"]) + F.length(match) - 1).alias("last"),
                     rule["priority"].alias("priority"), rule["label"].alias("label"),
                 ))).alias("found"),
             ),

@@ -144,6 +144,33 @@ def test_license_words_and_rules(spark, docs):
     assert [(r.n_base, r.first_word, r.last_word, r.base_labels, r.labels) for r in got.collect()] == list(texts.values())
 
 
+def test_common_license_names(spark):
+    sentences = {
+        "released under the GNU GPL": "gpl", "GPL license": "gpl", "General Public Licence": "gpl", "GNU public license": "gpl", "GPLv2, not just any GPL": "gpl,gpl-2.0", "GNU GPL v3": "gpl-3.0",
+        "MIT licence": "mit", "Apache licence": "apache", "BSD style license": "bsd", "dual licensed under MIT and GPL": "gpl,mit", "GPL v2 or MIT": "gpl-2.0,mit", "use it under MIT or Apache": "apache,mit",
+        "GNU Lesser General Public Licence": "lgpl", "people from Harvard and MIT": "", "a permit for the Apache helicopter": "",
+    }
+    got = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(sentences)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert {t: r.labels for t, r in zip(sentences, got)} == sentences
+
+
+def test_every_license_rule_finds_its_own_words(spark):
+    def example(pattern):
+        """The shortest words that a rule fits, with the first of each choice."""
+        pattern = re.sub(r"\(\?(<?=|:)", "(", re.sub(r"\(\?= \)$", "", pattern))
+        pattern = re.sub(r"\[\w+\]\?|\.\{[^}]*\}", "", pattern)
+        pattern = re.sub(r"\[(\w)[^]]*\]", r"\1", pattern)
+        while "(" in pattern:
+            pattern = re.sub(r"\(([^()|]*)[^()]*\)(\??)", lambda m: "" if m[2] else m[1], pattern)
+        return re.sub(r".\?", "", pattern)
+
+    rules = license_scan.signature_rules()
+    assert len(rules) > 250
+    rows = [(i, example(pattern)) for i, (_, pattern, _, _) in enumerate(rules)]
+    for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        assert rules[r.doc_id][3] in r.labels.split(","), (rows[r.doc_id], r.labels)
+
+
 def test_urls(spark):
     # addresses made up for the test
     urls = ["http://A.example.net/en/1?x", "http://a.example.net/de", "https://example.com/de/#t", "http://x.org/fr/2", "http://notnet/", None, "no address", "http://best-casino.example.com/en"]
