@@ -183,6 +183,16 @@ def test_urls(spark):
     assert {r.verdict for r in got[8:68]} == {"allow"} and {r.verdict for r in [got[7], *got[68:]]} == {"block"}
 
 
+def test_every_address_word_counts(spark):
+    # addresses made up for the test: sixty thousand words that stand once or twice, so none is frequent
+    name = F.translate(F.lpad(F.col("id").cast("string"), 6, "0"), "0123456789", "qwrtpsdfgh")
+    often = spark.range(60_000).select("id", F.concat(F.lit("http://a.example.com/"), name, F.lit("/"), name).alias("url"))
+    rare = [(70_000, "http://casino.example.com/zebra"), (70_001, "http://b.example.com/zebra"), (70_002, "http://b.example.com/quiet")]
+    pages = often.unionByName(spark.createDataFrame(rare, "id long, url string"))
+    score = {r.page_id: r.score for r in url_filter.judge_urls(pages, id_col="id").where("page_id >= 70000").collect()}
+    assert score[70_001] > score[70_002] + 1
+
+
 def test_empty_tables(spark, no_docs, tmp_path):
     assert repeated_passages.without_repeats(no_docs).count() == 0
     assert packing.pack(no_docs).count() == 0
