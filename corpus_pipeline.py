@@ -23,22 +23,35 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return compression_quality.keep_good(docs, model, least=0.3)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row``, a number for each row that rises with the ids; rows without an id come last.
+
+    Ids may repeat or be missing, as when a document is delivered twice.  The
+    numbers are written with the rows, so that they stay the same.
+    """
+    by_id = F.col("doc_id").asc_nulls_last()
+    ordered = docs.repartitionByRange(by_id, F.xxhash64("text")).sortWithinPartitions(by_id, F.xxhash64("text"))
+    return materialize(ordered.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id.
 
     Texts without words resemble each other but are no copies of anything; they
     go as one group too, since nothing can be learned from them.
     """
-    groups = simhash_dedup.near_duplicate_groups(docs, shingle=3, max_bits=2)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    groups = simhash_dedup.near_duplicate_groups(rows, shingle=3, max_bits=2, id_col="row")
+    return rows.join(groups.where("doc_id != component_id").select(F.col("doc_id").alias("row")), "row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the long passages that an earlier one holds; those with nothing left go."""
-    kept = repeated_passages.without_repeats(docs, depth=PASSAGE_BYTES).where("n_removed > 0")
+    rows = _numbered(docs)
+    kept = repeated_passages.without_repeats(rows, depth=PASSAGE_BYTES, id_col="row").where("n_removed > 0")
     text = F.make_valid_utf8(F.col("kept").cast("string"))
-    changed = kept.select("doc_id", F.replace(text, F.lit("�"), F.lit("")).alias("rest"))
-    joined = docs.join(changed, "doc_id", "left").where("rest is null or trim(rest) != ''")
+    changed = kept.select(F.col("doc_id").alias("row"), F.replace(text, F.lit("�"), F.lit("")).alias("rest"))
+    joined = rows.join(changed, "row", "left").where("rest is null or trim(rest) != ''")
     columns = {"text": F.coalesce("rest", "text"), "n_chars": F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(F.length("rest"))}
     return joined.select(*(columns.get(c, F.col(c)).alias(c) for c in docs.columns))
 

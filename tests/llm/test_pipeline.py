@@ -27,3 +27,14 @@ def test_pipeline_stages(spark, tmp_path):
     assert held_out.keys() == cut.keys() - {203}
     packed = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()}
     assert packed == held_out.keys()
+
+
+def test_repeated_and_missing_ids(spark):
+    passage = prose(900, 80)
+    rows = [(1, prose(1, 120))] * 3 + [(None, prose(2, 120))] * 2 + [(3, passage + " " + prose(3, 90))] + [(4, passage + " " + prose(4, 90))] * 2 + [(None, prose(5, 90) + " " + passage)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    single = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted((r.doc_id or 0, r.text) for r in single.collect()) == sorted({(i or 0, t) for i, t in rows})
+    cut = [(r.doc_id, r.text) for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()]
+    assert sorted(i or 0 for i, _ in cut) == [0, 0, 1, 3, 4]
+    assert [i for i, t in cut if passage in t] == [3]
