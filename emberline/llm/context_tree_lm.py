@@ -24,10 +24,13 @@ from pyspark.sql import functions as F
 
 from emberline.llm.frames import WORDS_SLICE, joined_bytes, materialize, slices, word_keys
 
-DEPTH = 4
+#: Longer than most words; with the byte that follows, as many as a key can hold.
+DEPTH = 6
 #: Never part of UTF-8: stands before and after every text.
 EDGE = 0xFF
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
+#: Keys that a block gathers before it merges them.
+HELD_KEYS = 2 << 20
 #: The smoothing of the unigram baseline.
 ALPHA = 0.1
 WORD_KEY = np.uint64(1 << 63)
@@ -67,7 +70,7 @@ def _count_block(key: tuple, table: pa.Table) -> pa.Table:
                 some, n = np.unique(found[weight == chosen], return_counts=True)
                 keys.append(some)
                 counts.append(n * chosen)
-        if len(keys) > 64:
+        if sum(map(len, keys)) > HELD_KEYS + 2 * len(keys[0]):
             keys, counts = ([x] for x in _merge(keys, counts))
     keys, counts = _merge(keys, counts)
     return pa.table({"block": pa.repeat(key[0], len(keys)), "key": keys.view(np.int64), "n": counts})

@@ -92,6 +92,13 @@ def test_language_model_baseline_and_distribution(spark, docs):
     assert context_tree_lm.gram_log10(grams).agg(F.sum(F.pow(F.lit(10.0), "value"))).first()[0] == pytest.approx(1)
 
 
+def test_language_model_looks_back_six_bytes(spark):
+    texts = ["xabcdeP yabcdeQ " * 50] * 4 + ["xabcdeP", "xabcdeQ"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    score = {r.doc_id: r.score for r in context_tree_lm.score_texts(docs, F.col("doc_id") < 4).collect()}
+    assert score[4] > score[5] + 1
+
+
 def test_test_items_in_long_documents(spark):
     items = [(1, prose(1, 30)), (2, prose(2, 14)), (3, "two words"), (4, ""), (5, None), (6, prose(6, 200))]
     words = prose(6, 200).split()
