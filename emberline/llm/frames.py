@@ -44,8 +44,8 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The two columns an operator reads, as ``doc_id`` and ``text``; a null text is an empty one.
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, whose texts will go to workers a few megabytes at a time.
 
     Ten thousand texts at once can be very large, so a session that sets no
     size for Arrow batches gets one.
@@ -53,7 +53,12 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     conf = docs.sparkSession.conf
     if conf.get(BATCH_KEY, None) is None:
         conf.set(BATCH_KEY, str(BATCH_BYTES))
-    return docs.select(
+    return docs
+
+
+def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The two columns an operator reads, as ``doc_id`` and ``text``; a null text is an empty one."""
+    return in_small_batches(docs).select(
         F.col(id_col).cast("long").alias("doc_id"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     )
@@ -165,3 +170,18 @@ def word_keys(raw: np.ndarray, ends: np.ndarray, blank: np.ndarray) -> tuple[np.
     key ^= key >> np.uint64(31)
     key *= np.uint64(0xD6E8FEB86659FD93)
     return key, np.searchsorted(first, ends)
+
+
+def closed_words(raw: np.ndarray, ends: np.ndarray, gap: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words, each closed by one blank, and the offsets where each text's words start and end.
+
+    ``raw`` and ``ends`` are joined texts as :func:`joined_bytes` gives them, each of
+    which ends with a byte between words; ``gap`` marks those bytes.
+    """
+    start = np.zeros(len(raw) + 1, bool)
+    start[ends] = True
+    keep = ~gap | ~(np.r_[True, gap[:-1]] | start[:-1])[: len(raw)]
+    raw, ends = np.where(gap, np.uint8(32), raw)[keep], np.r_[0, np.cumsum(keep)][ends]
+    at = np.r_[0, np.flatnonzero(raw == 32) + 1]
+    words = pa.StringArray.from_buffers(len(at) - 1, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(raw))
+    return words.dictionary_encode(), np.searchsorted(at, ends)

@@ -9,11 +9,14 @@ from emberline.llm import (
     compression_quality,
     context_tree_lm,
     decontamination,
+    language_id,
     lattice_dedup,
     license_scan,
     packing,
+    phrase_mining,
     repeated_passages,
     simhash_dedup,
+    token_alignment,
     token_files,
     url_filter,
 )
@@ -79,3 +82,22 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that the documents mention."""
     return license_scan.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in each document."""
+    aligned = token_alignment.align_texts(read_table(spark, folder, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of all documents, learned from the labels of three quarters of them."""
+    docs = read_table(spark, folder, "documents")
+    found = language_id.identify_languages(docs, language_id.learn_languages(docs, _fold(4) != 2))
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), F.col("language").alias("lang_pred"), "score", "accepted", "bits")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases whose words belong together most."""
+    return phrase_mining.mine_phrases(read_table(spark, folder, "documents"), longest=4, least=30, top=2000)
