@@ -49,11 +49,6 @@ def bucket_end(ts: Column, length_micros: int) -> Column:
     return F.timestamp_micros(us - F.pmod(us, length) + length)
 
 
-def epoch_millis(ts: Column) -> Column:
-    """Milliseconds since the epoch of a timestamp, as bigint."""
-    return F.unix_millis(ts)
-
-
 def utc_date(ts: Column) -> Column:
     """Calendar date of a timestamp in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))

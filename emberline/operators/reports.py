@@ -104,6 +104,21 @@ def by_hour_sql(spark: SparkSession, scored: DataFrame) -> DataFrame:
     return spark.sql(PICKUPS_BY_HOUR_WALL_CLOCK_SQL if wall_clock else PICKUPS_BY_HOUR_SQL)
 
 
+COUNTS_VIEW = "pickup_counts"
+
+
+def summed_reports(spark: SparkSession, calendar_counts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The counts by hour and cluster, by cluster, and the two SQL reports, summed up from :func:`by_calendar_cluster`."""
+    total = F.sum("count").alias("count")
+    calendar_counts.createOrReplaceTempView(COUNTS_VIEW)
+    return (
+        calendar_counts.groupBy("hour", "prediction").agg(total),
+        calendar_counts.groupBy("prediction").agg(total),
+        spark.sql(f"SELECT prediction, sum(count) AS count FROM {COUNTS_VIEW} GROUP BY prediction"),
+        spark.sql(f"SELECT hour AS hr, sum(count) AS ct FROM {COUNTS_VIEW} GROUP BY hour"),
+    )
+
+
 def calendar_sorted(calendar_counts: DataFrame) -> DataFrame:
     """Calendar counts numbered by day, hour, cluster, then month (nulls first)."""
     order = Window.orderBy(

@@ -35,6 +35,17 @@ def typed_trips(lines: DataFrame, keep_text: bool = False) -> DataFrame:
     return typed
 
 
+def typed_fields(rows: DataFrame) -> DataFrame:
+    """CSV fields ``_c0.._c3`` of files typed at full precision: ``file_name, dt, lat, lon, base``."""
+    return rows.select(
+        "file_name",
+        tf.pickup_time(F.col("_c0")).alias("dt"),
+        tf.coordinate(F.col("_c1")).alias("lat"),
+        tf.coordinate(F.col("_c2")).alias("lon"),
+        F.col("_c3").alias("base"),
+    )
+
+
 def legacy_trips(lines: DataFrame) -> DataFrame:
     """Legacy-precision trips: ``dt`` a date, ``lat``/``lon`` decimal(10,0) whole degrees."""
     return csv_rows(lines).select(
@@ -79,22 +90,6 @@ def array_features(trips: DataFrame) -> DataFrame:
     )
 
 
-def vector_features(trips: DataFrame, handle_invalid: str = "skip") -> DataFrame:
-    """Trips plus an MLlib ``features`` vector of ``[lat, lon]``.
-
-    ``handle_invalid="skip"`` drops rows with a null coordinate;
-    ``"error"`` fails on them, as an unguarded assembler does.
-    """
-    from pyspark.ml.feature import VectorAssembler
-
-    assembler = VectorAssembler(
-        inputCols=["lat", "lon"], outputCol="features", handleInvalid=handle_invalid
-    )
-    return assembler.transform(trips.withColumn("lat", F.col("lat").cast("double")).withColumn(
-        "lon", F.col("lon").cast("double")
-    ))
-
-
 def is_train(key, seed: int = SPLIT_SEED, train_percent: int = TRAIN_PERCENT):
     """Reproducible split flag from a key: first 8 hex digits of MD5('<seed>:<key>') mod 100.
 

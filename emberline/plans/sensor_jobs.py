@@ -9,14 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.functions.payload import with_parsed_payload
 from emberline.functions.timecols import parse_duration_micros
-from emberline.operators import sensors, windows
+from emberline.operators import histories, sensors, windows
 from emberline.session import read_table, run_dir
 from emberline.sinks import read_written, write_table
 from emberline.sources import records as rec
 
 RECORDS = "sensor_records"
 LEASES = "shard_leases"
+FETCHES = "monitor_fetches"
 WINDOW_COLUMNS = ["window_end", "rank", "shard_id", "seq", "id", "currentTemp", "status"]
 
 
@@ -31,7 +33,6 @@ def sensor_records_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def shard_union(spark: SparkSession, folder: str) -> DataFrame:
     """All shards merged into one record set, every delivered copy kept."""
-    # the table already holds all shards; rec.union_shards merges inputs that lie apart
     return records(spark, folder).select(*rec.ENVELOPE_COLUMNS)
 
 
@@ -144,3 +145,35 @@ def recent_readings(
     )
     stored = spark.read.parquet(table)
     return sensors.readings_between(stored, start_us, as_of_us).select(*sensors.READING_COLUMNS)
+
+
+def _readings_table(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """Distinct valid readings, parsed once into a table of this run."""
+    path = write_table(sensors.valid_readings(records(spark, folder)).drop("status"), f"{run_dir(spark, job)}/readings")
+    return spark.read.parquet(path)
+
+
+def hot_sensor_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's runs of consecutive hot readings, to tell overheating from single spikes."""
+    return histories.hot_streaks(_readings_table(spark, folder, "streaks"))
+
+
+def sensor_silences(spark: SparkSession, folder: str, gap: str = histories.SILENCE) -> DataFrame:
+    """Sensors that stopped reporting for longer than ``gap``, and how hot they were last."""
+    latest = records(spark, folder).agg(F.max("arrival_ts").alias("latest")).first().latest
+    return histories.silences(_readings_table(spark, folder, "silences"), latest, gap)
+
+
+def hot_sensors_per_window(spark: SparkSession, folder: str) -> DataFrame:
+    """How many sensors report and how many are hot in each sliding window."""
+    parsed = with_parsed_payload(records(spark, folder)).where("valid")
+    return windows.sensors_per_window(parsed, F.col("currentTemp") > sensors.HOT_THRESHOLD)
+
+
+def monitor_read_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How far behind each shard every batch of the monitor was; unread records become a table of this run."""
+    out = run_dir(spark, "read-lag")
+    read = rec.records_by_batch(records(spark, folder).select(*rec.ENVELOPE_COLUMNS), read_table(spark, folder, FETCHES))
+    read = spark.read.parquet(write_table(read, f"{out}/read"))
+    write_table(read.where(F.size("batches") == 0).drop("batches"), f"{out}/unread")
+    return rec.read_lag(read)

@@ -7,6 +7,7 @@ centres, score the held-out trips and count pickups by cluster and time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -17,7 +18,7 @@ from emberline.operators import clustering, reports, trips
 from emberline.session import read_table, run_dir
 from emberline.sinks import read_written, write_table
 from emberline.sources import centers as saved
-from emberline.sources.pickups import csv_rows
+from emberline.sources.pickups import csv_rows, read_csv_folder, repeated_files
 
 LINES = "pickup_lines"
 CENTERS = "saved_centers"
@@ -170,6 +171,57 @@ def kmeans_save_load(spark: SparkSession, folder: str) -> DataFrame:
     return reloaded.transform(held_out(typed(spark, folder))).select("line_id", "prediction")
 
 
+def kmeans_choose_k(spark: SparkSession, folder: str, ks: Sequence[int] = (2, 5, 10, 15, 20)) -> DataFrame:
+    """Fit k-means for several k and measure each on the held-out trips: one row per centre.
+
+    Lines are typed once, into a table of this run that all fits and the
+    measurement read.
+    """
+    split = trips.with_coordinates(trips.hash_split(typed(spark, folder))).select("lat", "lon", "is_train")
+    rows = spark.read.parquet(write_table(split, f"{run_dir(spark, 'choose-k')}/trips"))
+    train = rows.where("is_train")
+    models = {k: clustering.fit_kmeans(train, k).centers for k in ks} if not train.isEmpty() else {}
+    return clustering.measure_models(rows.where("not is_train"), models)
+
+
+def model_update_effect(spark: SparkSession, folder: str, model_name: str = saved.DEFAULT_MODEL) -> DataFrame:
+    """How many held-out trips change zone with the newest version of a model, and how many come closer to their centre."""
+    table = read_table(spark, folder, CENTERS)
+    versions = table.where(F.col("model_name") == model_name).select("model_version").distinct().orderBy(F.desc("model_version")).limit(2).collect()
+    if len(versions) < 2:
+        return spark.createDataFrame([], "old_cluster int, new_cluster int, count bigint, closer bigint")
+    new, old = (saved.collect_centers(saved.model_centers(table, model_name, v.model_version)) for v in versions)
+    return clustering.compare_models(held_out(typed(spark, folder)), old, new)
+
+
+# ---- a folder of files ---------------------------------------------------------------
+
+
+def folder_trips(spark: SparkSession, exports: str) -> DataFrame:
+    """The trips in the ``*.csv`` files of the folder ``exports``, typed; a file's lines have no ids."""
+    return trips.typed_fields(read_csv_folder(spark, exports))
+
+
+def fit_folder(spark: SparkSession, exports: str, model_path: str, k: int = clustering.K, seed: int = clustering.FIT_SEED) -> clustering.FittedModel:
+    """Fit k-means on a random 70 % of a folder's trips and save the model, replacing an earlier one."""
+    rows = trips.with_coordinates(folder_trips(spark, exports))
+    fitted = clustering.fit_kmeans(rows.where(F.rand(seed) < 0.7), k=k, seed=seed)
+    fitted.save(model_path)
+    return fitted
+
+
+def score_folder(spark: SparkSession, exports: str, model_path: str) -> DataFrame:
+    """A folder's trips with the nearest centre of the model saved at ``model_path``."""
+    centers = clustering.FittedModel.load(model_path).centers
+    rows = trips.with_coordinates(folder_trips(spark, exports))
+    return clustering.with_center_coordinates(clustering.assign(rows, centers), centers)
+
+
+def repeated_pickup_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files of the pickup folder whose pickups would count twice, as another file has the same content."""
+    return repeated_files(lines(spark, folder))
+
+
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -284,7 +336,7 @@ def run_trip_clustering(
 ) -> ClusteringRun:
     """Split, fit on the training trips, score the held-out ones and build the reports.
 
-    Typed trips, scored rows and the five reports are tables of this run.  With
+    Typed trips, scored rows and their counts are tables of this run.  With
     ``model_path`` the fitted model is saved there (overwriting); with
     ``json_path`` the scored rows are exported as JSON lines.
     """
@@ -300,18 +352,12 @@ def run_trip_clustering(
     # reports, export and caller read the scored rows from a table, so nothing stays cached
     scored_rows = spark.read.parquet(write_table(scored_rows, f"{out}/scored"))
     if model_path:
-        fitted.model.write().overwrite().save(model_path)
+        fitted.save(model_path)
     if json_path:
         export_scores_json(scored_rows, json_path)
-    counts = {
-        "by_calendar_cluster": reports.by_calendar_cluster(scored_rows),
-        "by_hour_cluster": reports.by_hour_cluster(scored_rows),
-        "by_cluster": reports.by_cluster(scored_rows),
-        "by_cluster_sql": reports.by_cluster_sql(spark, scored_rows),
-        "by_hour_sql": reports.by_hour_sql(spark, scored_rows),
-    }
-    written = {name: spark.read.parquet(write_table(report, f"{out}/{name}")) for name, report in counts.items()}
-    return ClusteringRun(centers=fitted.centers, scored=scored_rows, **written)
+    # the one scan that all reports need; the others add up this small table
+    calendar = spark.read.parquet(write_table(reports.by_calendar_cluster(scored_rows), f"{out}/by_calendar_cluster"))
+    return ClusteringRun(fitted.centers, scored_rows, calendar, *reports.summed_reports(spark, calendar))
 
 
 def trip_clustering_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ text``), one row per line of each file, and a real folder of files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.tripfields import FIELD_NAMES, FIELD_SCHEMA, csv_fields
@@ -82,3 +82,18 @@ TRIP_FIELD_NAMES = {"_c0": "dt", "_c1": "lat", "_c2": "lon", "_c3": "base"}
 def named_fields(rows: DataFrame) -> DataFrame:
     """Positional CSV columns renamed to ``dt, lat, lon, base`` (still text)."""
     return rows.withColumnsRenamed(TRIP_FIELD_NAMES)
+
+
+def repeated_files(lines: DataFrame) -> DataFrame:
+    """The visible CSV files whose content repeats another's: ``file_name, first_name, files, lines``.
+
+    Files repeat each other if they hold the same lines at the same line
+    numbers, each as often.  A file's content is told by sums of its lines'
+    hashes, which do not depend on order: each task adds up its share, so no
+    task needs a whole file, and lines that come twice count twice.
+    """
+    digests = [F.sum(F.xxhash64("line_no", "text", F.lit(i)).cast("decimal(20,0)")).alias(f"digest{i}") for i in range(2)]
+    files = lines.where(is_visible_csv(F.col("file_name"))).groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"), *digests)
+    same = Window.partitionBy("lines", "digest0", "digest1")
+    found = files.select("file_name", F.min("file_name").over(same).alias("first_name"), F.count(F.lit(1)).over(same).alias("files"), "lines")
+    return found.where(F.col("files") > 1)

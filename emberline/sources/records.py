@@ -9,12 +9,12 @@ records, and those copies are identical in every column.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from emberline.functions.timecols import parse_duration_micros
+
 RECORD_KEY = ["shard_id", "seq"]
 
 ENVELOPE_SCHEMA = T.StructType(
@@ -45,16 +45,6 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_KEY)
 
 
-def union_shards(shards: list[DataFrame]) -> DataFrame:
-    """Merge per-shard record sets into one, keeping every delivered copy.
-
-    Columns are matched by name; no order across shards is implied.
-    """
-    if not shards:
-        raise ValueError("union_shards needs at least one shard")
-    return reduce(lambda a, b: a.unionByName(b), shards)
-
-
 def lease_start_positions(leases: DataFrame, app_name: str) -> DataFrame:
     """Per shard, where the consumer ``app_name`` resumes.
 
@@ -119,3 +109,41 @@ def read_record_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+#: A fetch reads a slice of this length.
+SLICE = "2 seconds"
+
+
+def records_by_batch(records: DataFrame, fetches: DataFrame, length: str = SLICE) -> DataFrame:
+    """Each distinct record with ``batches``, the ascending ends of all batches that read it (empty if none did).
+
+    A row of ``fetches`` says that the batch ``batch_end`` read the records of
+    ``shard_id`` that arrived in ``[slice_end - length, slice_end)``.  Slices may
+    lie anywhere, so both sides are matched by the steps of ``length`` that
+    they touch, which are at most two for a slice.
+    """
+    size = parse_duration_micros(length)
+    end = F.unix_micros("slice_end")
+    steps = F.array_distinct(F.array(F.floor((end - size) / size), F.floor((end - 1) / size)))
+    slices = fetches.select(F.col("shard_id").alias("shard"), end.alias("until"), "batch_end", F.explode(steps).alias("step"))
+    found = distinct_records(records).withColumn("at", F.unix_micros("arrival_ts"))
+    inside = (F.col("shard") == F.col("shard_id")) & (F.col("step") == F.floor(F.col("at") / size)) & (F.col("at") < F.col("until")) & (F.col("at") >= F.col("until") - size)
+    columns = [F.first(c).alias(c) for c in records.columns if c not in RECORD_KEY]
+    read = found.join(slices, inside, "left").groupBy(*RECORD_KEY).agg(*columns, F.sort_array(F.collect_set("batch_end")).alias("batches"))
+    return read.select(*records.columns, "batches")
+
+
+def read_lag(read: DataFrame) -> DataFrame:
+    """``shard_id, batch_end, records, reread, max_lag_us`` from :func:`records_by_batch`.
+
+    ``records`` counts what no earlier batch had read and ``reread`` the rest;
+    the lag is the longest time from arrival to batch among the former.  What no
+    batch read is counted with a null ``batch_end``.
+    """
+    each = read.select("shard_id", "arrival_ts", F.posexplode_outer("batches").alias("place", "batch_end"))
+    new = F.coalesce(F.col("place"), F.lit(0)) == 0
+    lag = F.unix_micros("batch_end") - F.unix_micros("arrival_ts")
+    return each.groupBy("shard_id", "batch_end").agg(
+        F.count_if(new).alias("records"), F.count_if(~new).alias("reread"), F.max(F.when(new, lag)).alias("max_lag_us")
+    )

@@ -1,95 +1,24 @@
-"""Audit of readings a streaming run dropped as too late for their windows.
-
-A stateful streaming query drops a record whose event time is behind the
-watermark in force for its micro-batch; Spark only reports how many.  To say
-which ones, the monitor's input is also logged per micro-batch (batch id and
-the record envelope), and the audit recomputes each batch's watermark from
-that log.  Batch N advances the watermark to the greatest arrival time of
-batches before N minus the delay, and judges lateness against the watermark
-of batch N - 1, so with several stateful operators in one query none drops a
-row another has kept.  Records of a batch that arrived before that
-threshold are the dropped ones,
-reported per shard and per sliding window they belonged to.
-"""
+"""Audit of the windowed stream: which top readings came too late for their windows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
-from emberline.functions.payload import with_parsed_payload
-from emberline.functions.timecols import parse_duration_micros
-from emberline.operators.sensors import HOT_THRESHOLD
-from emberline.operators.windows import WINDOW_LENGTH, WINDOW_SLIDE, window_ends
-
-
 
-def start_arrival_log(records: DataFrame, out: str, trigger: dict) -> StreamingQuery:
-    """Log every delivered record with the id of the micro-batch that read it."""
+from emberline.operators.sensors import HOT_THRESHOLD, hot_rows, reading_order
+from emberline.operators.windows import top_k_per_window
+from emberline.sources.records import RECORD_KEY
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # the batch id is the partition folder of the log
-        batch.select("shard_id", "seq", "arrival_ts", "data").write.mode("overwrite").parquet(
-            f"{out}/arrivals/batch_id={batch_id}"
-        )
-
-    return (
-        records.writeStream.foreachBatch(write)
-        .option("checkpointLocation", f"{out}/checkpoints/arrivals")
-        .trigger(**trigger)
-        .start()
-    )
 
+def missed_readings(arrived: DataFrame, windows: DataFrame, k: int = 5, threshold: int = HOT_THRESHOLD) -> DataFrame:
+    """Per shard and window, the readings that belong to its top ``k`` but are not in what the stream wrote.
 
-def batch_watermarks(arrivals: DataFrame, delay: str) -> DataFrame:
-    """``batch_id, watermark_us``: the lateness threshold each micro-batch ran with.
-
-    One row per batch (small: a batch every few seconds), computed with a
-    running maximum over the batches in order: the greatest arrival of the
-    batches before the previous one, minus the delay.
+    ``arrived`` are all records that were delivered, ``windows`` the closed
+    windows of a run over them that has ended.  Returns ``shard_id, window_end,
+    missed_readings, hottest_missed``.
     """
-    per_batch = arrivals.groupBy("batch_id").agg(F.max(F.unix_micros("arrival_ts")).alias("max_us"))
-    earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -2)
-    return per_batch.select(
-        "batch_id",
-        (F.max("max_us").over(earlier) - F.lit(parse_duration_micros(delay))).alias("watermark_us"),
-    )
-
-
-def late_readings(
-    arrivals: DataFrame,
-    delay: str,
-    threshold: int = HOT_THRESHOLD,
-    length: str = WINDOW_LENGTH,
-    slide: str = WINDOW_SLIDE,
-) -> DataFrame:
-    """Per shard and window: records dropped as late, how many were hot, the worst lag.
-
-    Columns ``shard_id, window_end, late_records, late_hot_readings,
-    max_lag_seconds``.  Copies of a record count once.
-    """
-    marks = batch_watermarks(arrivals, delay)
-    judged = arrivals.join(marks, "batch_id").withColumn(
-        "on_time", F.coalesce(F.unix_micros("arrival_ts") >= F.col("watermark_us"), F.lit(True))
-    )
-    # a record is lost only if none of its copies came in time; its first copy says how late it was
-    late = (
-        judged.groupBy("shard_id", "seq")
-        .agg(F.min_by(F.struct("arrival_ts", "data", "watermark_us"), "batch_id").alias("first"), F.max("on_time").alias("on_time"))
-        .where(~F.col("on_time"))
-        .select("shard_id", "seq", "first.*")
-    )
-    parsed = with_parsed_payload(late)
-    rows = parsed.select(
-        "shard_id",
-        "seq",
-        ((F.col("watermark_us") - F.unix_micros("arrival_ts")) / F.lit(1e6)).alias("lag_s"),
-        (F.col("valid") & (F.col("currentTemp") > F.lit(threshold))).alias("hot"),
-        F.explode(window_ends(F.col("arrival_ts"), length, slide)).alias("window_end"),
-    )
-    return rows.groupBy("shard_id", "window_end").agg(
-        F.count(F.lit(1)).alias("late_records"),
-        F.sum(F.col("hot").cast("int")).cast("bigint").alias("late_hot_readings"),
-        F.max("lag_s").alias("max_lag_seconds"),
+    due = top_k_per_window(hot_rows(arrived, threshold), reading_order(), k, distinct_key=RECORD_KEY)
+    missed = due.join(windows.select("window_end", *RECORD_KEY), ["window_end", *RECORD_KEY], "left_anti")
+    return missed.groupBy("shard_id", "window_end").agg(
+        F.count(F.lit(1)).alias("missed_readings"), F.max("currentTemp").alias("hottest_missed")
     )

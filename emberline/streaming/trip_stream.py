@@ -4,7 +4,8 @@ New ``*.csv`` files are picked up once each (the file source's offsets live in
 the checkpoint, so a restart does not read a file again).  The model's
 centres are read once, when the query starts, and inlined into the plan;
 each trip with both coordinates gets the nearest centre, and a running count
-per cluster is kept in the state store and rewritten to a table each batch.
+per cluster is kept in the state store.  Each batch writes the totals to a folder
+of its own, so a reader always finds a whole set: that of the latest batch.
 """
 
 from __future__ import annotations
@@ -13,29 +14,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from emberline.functions import tripfields as tf
 from emberline.operators.clustering import assign
-from emberline.operators.trips import with_coordinates
+from emberline.operators.trips import typed_fields, with_coordinates
 from emberline.sources.centers import Center
 from emberline.sources.pickups import read_csv_folder_stream
 
-COUNTS_OUT = T.StructType(
-    [T.StructField("prediction", T.IntegerType()), T.StructField("count", T.LongType())]
-)
-
-
-def typed_trip_stream(rows: DataFrame) -> DataFrame:
-    """Streaming CSV rows typed as ``file_name, dt, lat, lon, base``."""
-    return rows.select(
-        "file_name",
-        tf.pickup_time(F.col("_c0")).alias("dt"),
-        tf.coordinate(F.col("_c1")).alias("lat"),
-        tf.coordinate(F.col("_c2")).alias("lon"),
-        F.col("_c3").alias("base"),
-    )
+COUNTS_OUT = "prediction int, count long, batch_id long"
 
 
 def cluster_counts_stream(rows: DataFrame, centers: Sequence[Center]) -> DataFrame:
@@ -52,13 +38,13 @@ def start_scoring(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Score files landing in ``folder``; ``<out>/counts`` always holds the current totals."""
+    """Score files landing in ``folder``; ``<out>/counts`` holds the totals after each batch."""
     counts = cluster_counts_stream(
-        typed_trip_stream(read_csv_folder_stream(spark, folder, max_files_per_trigger)), centers
+        typed_fields(read_csv_folder_stream(spark, folder, max_files_per_trigger)), centers
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/counts")
+        batch.write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
 
     return (
         counts.writeStream.outputMode("complete")
@@ -70,4 +56,7 @@ def start_scoring(
 
 
 def read_counts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(COUNTS_OUT).parquet(f"{out}/counts")
+    """The totals after the latest batch."""
+    counts = spark.read.schema(COUNTS_OUT).parquet(f"{out}/counts")
+    latest = counts.agg(F.max("batch_id").alias("batch_id"))
+    return counts.join(F.broadcast(latest), "batch_id", "left_semi").select("prediction", "count")
