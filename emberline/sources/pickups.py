@@ -43,6 +43,11 @@ def csv_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+def _file_name() -> Column:
+    """The name of the file that a row comes from; Spark's metadata has it percent-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read every ``*.csv`` file of ``folder`` as four positional text columns.
 
@@ -57,7 +62,7 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
         .option("pathGlobFilter", CSV_GLOB)
         .csv(folder)
     )
-    return df.select(F.col("_metadata.file_name").alias("file_name"), *FIELD_NAMES)
+    return df.select(_file_name(), *FIELD_NAMES)
 
 
 def read_csv_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -71,7 +76,7 @@ def read_csv_folder_stream(spark: SparkSession, folder: str, max_files_per_trigg
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     lines = reader.load(folder).where(F.col("value") != F.lit(""))
     return lines.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        _file_name(),
         F.inline(F.array(csv_fields(F.col("value")))),
     )
 
