@@ -51,8 +51,7 @@ class ItemIndex:
         self.items: list[np.ndarray] = []
         by_width: dict[int, list[tuple[np.uint64, int]]] = {}
         for number, (_, text) in enumerate(items):
-            raw = np.frombuffer(text.lower().encode("utf-8", "surrogatepass"), np.uint8)
-            ends = np.array([0, len(raw)])
+            raw, ends = joined_bytes(pa.compute.utf8_lower(pa.array([text])))  # as documents are lower-cased
             # an item shorter than a shingle is one shingle of all its words
             width = min(shingle, len(word_keys(raw, ends, BLANK[raw])[0]))
             keys = np.unique(shingle_keys(raw, ends, width)[0]) if width else np.zeros(0, np.uint64)

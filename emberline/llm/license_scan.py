@@ -322,7 +322,8 @@ def _standing(found: Column) -> Column:
         longer = (b["last"] - b["first"]) > (a["last"] - a["first"])
         return (b["first"] <= a["first"]) & (b["last"] >= a["last"]) & ((b["priority"] > a["priority"]) | (b["priority"] == a["priority"]) & longer)
 
-    return F.filter(found, lambda a: ~F.exists(found, lambda b: within(a, b)))
+    # as the element of an array the detections are made once, not for every comparison
+    return F.flatten(F.transform(F.array(found), lambda all: F.filter(all, lambda a: ~F.exists(all, lambda b: within(a, b)))))
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -210,3 +210,17 @@ def test_empty_tables(spark, no_docs, tmp_path):
     assert url_filter.judge_urls(no_docs, id_col="doc_id", url_col="text").count() == 0
     model = compression_quality.fit(no_docs, no_docs.selectExpr("doc_id", "1 quality"))
     assert compression_quality.score_quality(no_docs, model).count() == 0
+
+
+def test_items_and_documents_are_lower_cased_alike(spark):
+    # a capital sigma has two small forms; the sentence is made up
+    item = "ΟΔΟΣ ΜΕΓΑΛΗ ΚΑΙ ΚΑΛΟΣ ΤΟΠΟΣ ΕΙΣ ΑΛΛΟΣ ΚΟΣΜΟΣ"
+    docs = spark.createDataFrame([(1, "x y " + item + " z"), (2, "x y z")], "doc_id long, text string")
+    found = decontamination.contained_items(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert [tuple(r) for r in found.collect()] == [(1, 7, 1.0)]
+
+
+def test_very_many_licence_mentions(spark):
+    docs = spark.createDataFrame([(1, "mit license, " * 5000)], "doc_id long, text string")
+    row = license_scan.scan_licenses(docs).first()
+    assert (row.n_base, row.first_word, row.last_word, row.labels) == (5000, 0, 9998, "mit")
