@@ -1,13 +1,16 @@
 """Token ids of whole texts by a public tokenizer, with repeated words encoded once.
 
-Byte-level tokenizers cut a text into words before merging, and a blank that a
-visible character follows always begins a word.  A text cut before such blanks
-therefore gets the same ids piece by piece, and pieces repeat so often that
-looking them up is much cheaper than encoding them again.
+Byte-level tokenizers cut a text into words before merging.  A word always
+begins at a blank that a visible character follows, between a letter and a
+punctuation mark, between such a mark and a line break, and between a single
+line break and a letter.  A text cut at such places therefore gets the same ids
+piece by piece, and pieces repeat so often that looking them up is much cheaper
+than encoding them again.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from pathlib import Path
 
@@ -16,10 +19,14 @@ import pyarrow as pa
 
 from emberline.llm.frames import joined_bytes, keep_for_stage
 
-#: After so many new pieces those not met again since are forgotten, which bounds a worker's memory.
-REMEMBERED = 200_000
+#: A worker forgets its pieces when there are more of them, which bounds its memory.
+REMEMBERED = 800_000
+#: So many new words are encoded as one text.
+AT_ONCE = 50
 #: Bytes that may begin white space or a control character: a blank before them begins no word for certain.
 UNSURE = np.isin(np.arange(256), [*range(33), 127, 0xC2, 0xE1, 0xE2, 0xE3])
+LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
+MARK = np.isin(np.arange(256), [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)])
 
 
 def tokenizer_json(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -30,11 +37,14 @@ def tokenizer_json(path: str | None = None, name: str = "byte_bpe_50k.json") ->
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], name)).read_text("utf-8")
 
 
-def _pieces(raw: np.ndarray, ends: np.ndarray) -> tuple[pa.StringArray, np.ndarray]:
-    """Joined texts cut before the blanks that begin a word, and where each text's pieces begin."""
+def _pieces(raw: np.ndarray, ends: np.ndarray, marks: np.ndarray = MARK) -> tuple[pa.StringArray, np.ndarray]:
+    """Joined texts cut where a word certainly begins, and where each text's pieces begin."""
     cut = np.zeros(len(raw) + 1, bool)
     cut[:-2] = (raw[:-1] == 32) & ~UNSURE[raw[1:]]
     cut[ends[1:] - 1] = False  # what follows a text's last blank is another text
+    letter, mark, line = LETTER[raw], marks[raw], raw == 10
+    cut[1:-1] |= letter[:-1] & mark[1:] | mark[:-1] & line[1:]
+    cut[2:-1] |= (raw[:-2] > 32) & line[1:-1] & letter[2:]
     cut[ends] = True
     at = np.flatnonzero(cut)
     pieces = pa.StringArray.from_buffers(len(at) - 1, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(raw)))
@@ -49,36 +59,51 @@ class PieceEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        spec = json.loads(tokenizer)
+        # a special token within a text is one token, so its marks are no places to cut
+        special = "".join(t["content"] for t in spec["added_tokens"]).encode()
+        self.marks = MARK & ~np.isin(np.arange(256), list(special))
+        vocabulary = spec["model"]["vocab"]  # with one letter for each byte
+        self.size = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.size[list(vocabulary.values())] = [len(t) for t in vocabulary]
+        self.number: dict[str, int] = {}
+        self.ids, self.first = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in one array, each text closed by ``end_id``, and the offsets where each starts and ends."""
-        pieces, bounds = _pieces(*joined_bytes(texts))
+        pieces, bounds = _pieces(*joined_bytes(texts), self.marks)
         words = pieces.dictionary_encode()
-        codes = self._codes(words.dictionary.to_pylist())
-        size = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
-        place = np.cumsum(size) - size
-        which = words.indices.to_numpy()
-        each = size[which]
+        which = self._numbers(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        place = self.first[which]
+        each = self.first[which + 1] - place
         stops = np.r_[0, np.cumsum(each)]
-        ids = np.frombuffer(b"".join(codes), "<u4")[np.repeat(place[which] - stops[:-1], each) + np.arange(stops[-1])]
+        ids = self.ids[np.repeat(place - stops[:-1], each) + np.arange(stops[-1])]
         ends = stops[bounds]
         return np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))
 
-    def _codes(self, words: list[str]) -> list[bytes]:
-        """The ids of different pieces, as bytes."""
-        if len(self.known) > REMEMBERED:
-            self.known, self.older = {}, self.known
-        known, older = self.known, self.older
-        new = [w for w in words if w not in known]
-        known.update((w, older[w]) for w in new if w in older)
-        new = [w for w in new if w not in older]
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            known.update(zip(part, (np.array(x.ids, "<u4").tobytes() for x in found)))
-        return [known[w] for w in words]
+    def _numbers(self, words: list[str]) -> np.ndarray:
+        """The numbers of different pieces; number n has the ids from ``first[n]`` to ``first[n + 1]``."""
+        if len(self.number) > REMEMBERED:
+            self.number, self.ids, self.first = {}, self.ids[:0], self.first[:1]
+        number = self.number
+        new = [w for w in words if w not in number]
+        # words of a blank and letters or digits stay apart when they are joined, and one long text takes less time than many short ones
+        plain = [w for w in new if w[0] == " " and w[1:].isalnum()]
+        other = [w for w in new if w[0] != " " or not w[1:].isalnum()]
+        number.update(zip(plain + other, range(len(number), len(number) + len(new))))
+        ids = self._ids(["".join(plain[i : i + AT_ONCE]) for i in range(0, len(plain), AT_ONCE)])
+        ends = np.searchsorted(np.cumsum(self.size[np.concatenate([self.ids[:0], *ids])]), np.cumsum([len(w.encode()) for w in plain], dtype=np.int64)) + 1
+        odd = self._ids(other)
+        sizes = np.r_[np.diff(ends, prepend=0), np.fromiter(map(len, odd), np.int64, len(odd))]
+        self.ids = np.concatenate([self.ids, *ids, *odd])
+        self.first = np.r_[self.first, self.first[-1] + np.cumsum(sizes)]
+        return np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        out = []
+        for i in range(0, len(texts), 10_000):
+            out += [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts[i : i + 10_000], add_special_tokens=False)]
+        return out
 
 
 def encoder(tokenizer: str) -> PieceEncoder:
