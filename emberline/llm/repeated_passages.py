@@ -39,6 +39,8 @@ SETTLED, OPEN = 1, 2
 LAST = (1 << 63) - 1
 #: More covers of one digit than this in one slice do not travel.
 COVERS = 32
+#: The runs of so many bytes of text are ordered at once in one task, more or less.
+BUCKET_BYTES = 64 << 20
 #: Runs travel packed, many of one range of digits in one row.
 PACKED = "bucket int, runs binary"
 #: A run found: first position, size and state in one number.
@@ -110,7 +112,8 @@ def _runs(raw: np.ndarray, ends: np.ndarray, depth: int, gram: int, first: np.nd
     size = last - first
     cover = _mixed(whole[first] * ODD + whole[last - 1] * MIX + size.astype(np.uint64))
     doc = np.searchsorted(ends, first, side="right") - 1
-    return digit[first], cover, doc, first - ends[doc], size
+    # the smallest of many hashes is mostly small: mixed again, digits spread evenly
+    return _mixed(digit[first]), cover, doc, first - ends[doc], size
 
 
 def _settle(digit: np.ndarray, cover: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,7 +137,7 @@ def _from_planes(data: np.ndarray, width: int, n: int) -> np.ndarray:
 
 
 #: Bytes kept of digit, cover, document id and place.
-WIDTHS = (6, 5, 8, 8)
+WIDTHS = (6, 8, 8, 8)
 
 
 def _packed(digit, cover, doc, first, size, settled, buckets: int) -> pa.RecordBatch:
@@ -232,8 +235,9 @@ def repeated_suffixes(docs: DataFrame, depth: int) -> DataFrame:
     A settled run of ``size`` suffixes from byte ``first`` on says that each
     begins with ``depth`` bytes that an earlier document holds too.
     """
-    # two for each task: more would spread the hashes better, but cut a slice's runs into many small rows
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # two for each task at least; very many would cut a slice's runs into small rows
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    buckets = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
 
     def cut(gram: int, listed: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,22 +261,19 @@ def repeated_suffixes(docs: DataFrame, depth: int) -> DataFrame:
         runs = texts.mapInArrow(cut(gram, listed), PACKED)
         return runs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_ordered, FOUND)
 
-    def by_document(found: DataFrame, name: str) -> DataFrame:
-        return found.groupBy("doc_id").agg(F.collect_list("run").alias(name))
-
-    gram, *more = _grams(depth)
-    found = materialize(one_pass(docs, gram, False), "runs-of-first-digit")
-    marked = docs.join(by_document(found, "runs"), "doc_id", "left")
-    settled = [by_document(found, "settled0")]
-    for i, gram in enumerate(more, 1):
-        found = one_pass(marked.select("doc_id", "text", "runs"), gram, True)
-        settled.append(by_document(found, f"settled{i}"))
-        marked = docs.join(by_document(found, "runs"), "doc_id", "left")
-    out = docs
-    for part in settled:
-        out = out.join(part, "doc_id", "left")
+    def by_document(found: DataFrame, state: int) -> DataFrame:
+        mine = found.where(F.col("run") % 2 == int(state == OPEN))
+        return mine.groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
+
+    passes: list[DataFrame] = []
+    for gram in _grams(depth):
+        texts = docs.join(by_document(passes[-1], OPEN), "doc_id") if passes else docs
+        passes.append(materialize(one_pass(texts, gram, bool(passes)), "runs-found"))
+    found = passes[0]
+    for more in passes[1:]:
+        found = found.unionAll(more)
     none = F.array().cast("array<long>")
-    return out.select("doc_id", "text", F.concat(*(F.coalesce(f"settled{i}", none) for i in range(len(settled)))).alias("settled"))
+    return docs.join(by_document(found, SETTLED), "doc_id", "left").select("doc_id", "text", F.coalesce("runs", none).alias("settled"))
 
 
 def _merged(first: np.ndarray, size: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
