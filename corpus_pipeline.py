@@ -6,6 +6,9 @@ the folder of input tables.  All but the last return the columns of documents.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +16,8 @@ from emberline.llm import compression_quality, decontamination, packing, repeate
 from emberline.llm.frames import materialize
 from emberline.session import read_table
 
-#: Shorter repeats than about fifty words are left in the texts: quotes, greetings, notices.
-PASSAGE_BYTES = 200
+#: Shorter repeats than this, about thirty words, are left in the texts: quotes, greetings, notices.
+PASSAGE_BYTES = 160
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -23,15 +26,29 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return compression_quality.keep_good(docs, model, least=0.3)
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row``, a number for each row that rises with the ids; rows without an id come last.
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row that rises with the ids, and the name of that column.
 
-    Ids may repeat or be missing, as when a document is delivered twice.  The
-    numbers are written with the rows, so that they stay the same.
+    Ids that are all there and differ are such numbers themselves.  Ids may also
+    repeat or be missing, as when a document is delivered twice; then new
+    numbers are written with the rows, so that they stay the same, and rows
+    without an id come last.
     """
+    row = _free_name(docs, "row")
+    count = docs.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("doc_id").alias("ids")).first()
+    if count.rows == count.ids:
+        return docs.withColumn(row, F.col("doc_id").cast("long")), row
     by_id = F.col("doc_id").asc_nulls_last()
     ordered = docs.repartitionByRange(by_id, F.xxhash64("text")).sortWithinPartitions(by_id, F.xxhash64("text"))
-    return materialize(ordered.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    return materialize(ordered.withColumn(row, F.monotonically_increasing_id()), "numbered-documents"), row
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,19 +57,27 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Texts without words resemble each other but are no copies of anything; they
     go as one group too, since nothing can be learned from them.
     """
-    rows = _numbered(docs)
-    groups = simhash_dedup.near_duplicate_groups(rows, shingle=3, max_bits=2, id_col="row")
-    return rows.join(groups.where("doc_id != component_id").select(F.col("doc_id").alias("row")), "row", "left_anti").select(docs.columns)
+    rows, row = _numbered(docs)
+    groups = simhash_dedup.near_duplicate_groups(rows, shingle=3, max_bits=2, id_col=row)
+    return rows.join(groups.where("doc_id != component_id").select(F.col("doc_id").alias(row)), row, "left_anti").select(docs.columns)
+
+
+def _whole_characters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of the bytes that were kept, without the characters that were cut in two."""
+    for batch in batches:
+        texts = [b.decode("utf-8", "ignore") for b in batch.column("kept").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the long passages that an earlier one holds; those with nothing left go."""
-    rows = _numbered(docs)
-    kept = repeated_passages.without_repeats(rows, depth=PASSAGE_BYTES, id_col="row").where("n_removed > 0")
-    text = F.make_valid_utf8(F.col("kept").cast("string"))
-    changed = kept.select(F.col("doc_id").alias("row"), F.replace(text, F.lit("�"), F.lit("")).alias("rest"))
-    joined = rows.join(changed, "row", "left").where("rest is null or trim(rest) != ''")
-    columns = {"text": F.coalesce("rest", "text"), "n_chars": F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(F.length("rest"))}
+    rows, row = _numbered(docs)
+    rest = _free_name(docs, "rest")
+    kept = repeated_passages.without_repeats(rows, depth=PASSAGE_BYTES, id_col=row).where("n_removed > 0")
+    changed = kept.select("doc_id", "kept").mapInArrow(_whole_characters, "doc_id long, text string")
+    joined = rows.join(changed.select(F.col("doc_id").alias(row), F.col("text").alias(rest)), row, "left")
+    joined = joined.where(F.col(rest).isNull() | (F.trim(rest) != ""))
+    columns = {"text": F.coalesce(rest, "text"), "n_chars": F.when(F.col(rest).isNull(), F.col("n_chars")).otherwise(F.length(rest))}
     return joined.select(*(columns.get(c, F.col(c)).alias(c) for c in docs.columns))
 
 
