@@ -6,6 +6,7 @@ import math
 import re
 import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -87,9 +88,68 @@ def test_language_model_baseline_and_distribution(spark, docs):
         base = sum(math.log10((count[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in ws)
         assert got[i].base_score == pytest.approx(base) and got[i].score < 0
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(ws), sum(count[w] > 0 for w in ws), total)
-    # the 256 bytes that may follow one context have probabilities that add up to one
-    grams = spark.createDataFrame([((97 << 8 | 98) << 8 | b, 5 if b == 99 else b % 2) for b in range(256)], "key long, n long")
-    assert context_tree_lm.gram_log10(grams).agg(F.sum(F.pow(F.lit(10.0), "value"))).first()[0] == pytest.approx(1)
+
+
+def test_bytes_after_one_context_have_probabilities_that_add_up_to_one():
+    keys = np.arange(256, dtype=np.uint64) | np.uint64((98 << 8 | 97) << 40)
+    n = np.where(keys & np.uint64(255) == 99, 5, keys.astype(np.int64) % 2)
+    sums = [np.concatenate(x) for x in zip(*(context_tree_lm.subtrees(keys, n, step)[1][1:] for step in range(8)))]
+    order = np.argsort(sums[0])
+    nodes, *sums = (x[order] for x in sums)
+    value = context_tree_lm.gram_log10(keys, n, nodes, context_tree_lm.top_mixtures(nodes, *sums))
+    assert (10**value).sum() == pytest.approx(1) and value.argmax() == 99
+
+
+def plain_context_tree(texts: dict[int, str], train: set[int]) -> dict[int, float]:
+    """log10 of every text's probability, node by node."""
+    depth = context_tree_lm.DEPTH
+    counts, children = Counter(), {}
+
+    def decisions(text):
+        raw = b"\xff" * depth + text.encode() + b"\xff"
+        for i in range(depth, len(raw)):
+            for step in range(8):
+                yield raw[i - depth : i], (step, raw[i] >> 8 - step), raw[i] >> 7 - step & 1
+
+    for past, before, bit in (d for i in train for d in decisions(texts[i])):
+        for k in range(depth + 1):
+            node = past[depth - k :]
+            counts[node, before, bit] += 1
+            if k:
+                children.setdefault((node[1:], before), set()).add(node)
+
+    @cache
+    def logs(node, before):
+        """A node's own estimate, its mixture, and the weight of its own estimate."""
+        n0, n1 = counts[node, before, 0], counts[node, before, 1]
+        own = math.lgamma(n0 + 0.5) + math.lgamma(n1 + 0.5) - math.log(math.pi) - math.lgamma(n0 + n1 + 1)
+        if len(node) == depth:
+            return own, own, 1.0
+        below = sum(logs(child, before)[1] for child in children.get((node, before), ()))
+        return own, float(np.logaddexp(own, below)) - math.log(2), 1 / (1 + math.exp(min(below - own, 700)))
+
+    def one(past, before, k, shorter):
+        node = past[depth - k :]
+        n0, n1 = counts[node, before, 0], counts[node, before, 1]
+        if not n0 + n1:
+            return shorter
+        estimate, own = (n1 + 0.5) / (n0 + n1 + 1), logs(node, before)[2]
+        return estimate if k == depth else own * estimate + (1 - own) * one(past, before, k + 1, estimate)
+
+    def score(text):
+        return sum(math.log10(p if bit else 1 - p) for past, before, bit in decisions(text) for p in [one(past, before, 0, 0.5)])
+
+    return {i: score(text) for i, text in texts.items()}
+
+
+@pytest.mark.parametrize("blocks", [1, 9])
+def test_language_model_equals_a_plain_context_tree(spark, docs, monkeypatch, blocks):
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    if blocks > 1:  # many blocks and buckets, and subtrees weighted one by one
+        monkeypatch.setattr(context_tree_lm, "BLOCK_BYTES", sum(len(t.encode()) for t in texts.values()) // blocks)
+    want = plain_context_tree(texts, {i for i in texts if i % 3})
+    got = context_tree_lm.score_texts(docs, F.col("doc_id") % 3 != 0).collect()
+    assert {r.doc_id: r.score for r in got} == pytest.approx(want, rel=1e-5)
 
 
 def test_language_model_looks_back_six_bytes(spark):
