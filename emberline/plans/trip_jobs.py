@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.operators import clustering, reports, trips
+from emberline.operators import clustering, demand, reports, trips
 from emberline.session import read_table, run_dir
 from emberline.sinks import read_written, write_table
 from emberline.sources import centers as saved
@@ -194,6 +195,13 @@ def model_update_effect(spark: SparkSession, folder: str, model_name: str = save
     return clustering.compare_models(held_out(typed(spark, folder)), old, new)
 
 
+def zone_demand_forecast(spark: SparkSession, folder: str, start: datetime = datetime(2025, 6, 1), model_name: str = saved.DEFAULT_MODEL) -> DataFrame:
+    """Pickups to expect in each zone and hour of the 30 days from ``start``, beside those there were."""
+    centers = current_centers(spark, folder, model_name)
+    known = trips.with_coordinates(typed(spark, folder)).where("dt is not null")
+    return demand.forecast_pickups(clustering.assign(known, centers), clustering.centers_frame(spark, centers), start)
+
+
 # ---- a folder of files ---------------------------------------------------------------
 
 

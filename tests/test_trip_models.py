@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta, timezone
 
 import numpy as np
 import pytest
 
-from emberline.operators import clustering
+from emberline.operators import clustering, demand
 from emberline.plans import trip_jobs
 from emberline.sources.centers import Center
 from emberline.sources.pickups import repeated_files
@@ -105,3 +106,37 @@ def test_repeated_files(spark, odd):
             same[tuple(sorted(own))].append(name)
         want = {(n, min(names), len(names), len(own)) for own, names in same.items() if len(names) > 1 for n in names}
         assert {tuple(r) for r in repeated_files(table).collect()} == want
+
+
+def test_forecast_learns_only_from_the_past(spark, sf_small):
+    start = datetime(2025, 6, 1, tzinfo=timezone.utc)
+    rows = trip_jobs.zone_demand_forecast(spark, sf_small).selectExpr("unix_seconds(hour_start) s", "cluster", "forecast", "pickups").collect()
+    centers = trip_jobs.current_centers(spark, sf_small)
+    known = trip_jobs.trips.with_coordinates(trip_jobs.typed(spark, sf_small)).where("dt is not null")
+    count, first = Counter(), int(start.timestamp())
+    for r in clustering.assign(known, centers).selectExpr("floor(unix_seconds(dt) / 3600) * 3600 s", "prediction").collect():
+        count[r.s, r.prediction] += 1
+    assert sorted((r.s, r.cluster) for r in rows) == [(first + 3600 * h, c.cluster) for h in range(720) for c in centers]
+    error = plain = 0.0
+    for r in rows:
+        assert r.pickups == count[r.s, r.cluster]
+        past = [first + (r.s - first) % 86400 - 86400 * d for d in range(1, 152)]
+        mean = sum(count[s, r.cluster] for s in past) / 151
+        week = [count[s, r.cluster] for s in past if (r.s - s) % (7 * 86400) == 0]
+        assert r.forecast == pytest.approx((sum(week) + demand.SHARED_DAYS * mean) / (len(week) + demand.SHARED_DAYS))
+        error += (r.forecast - r.pickups) ** 2
+        plain += (mean - r.pickups) ** 2
+    assert error <= 1.1 * plain
+
+
+def test_forecast_follows_weekdays(spark):
+    start = datetime(2025, 6, 1)
+    # made-up pickups: zone 1 has four every Monday at nine, zone 2 none
+    mondays = [start - timedelta(days=6 + 7 * w, hours=-9) for w in range(21)]
+    rows = spark.createDataFrame([(d.replace(tzinfo=timezone.utc), 1) for d in mondays for _ in range(4)], "dt timestamp, prediction int")
+    clusters = spark.createDataFrame([(1,), (2,)], "cluster int")
+    got = demand.forecast_pickups(rows, clusters, start, days=7).selectExpr("cluster", "unix_seconds(hour_start) s", "forecast", "pickups").collect()
+    best = max(got, key=lambda r: r.forecast)
+    assert (best.cluster, best.s) == (1, int(datetime(2025, 6, 2, 9, tzinfo=timezone.utc).timestamp())) and best.forecast > 2
+    assert len(got) == 2 * 168 and not any(r.forecast for r in got if r.cluster == 2)
+    assert demand.forecast_pickups(rows.where("false"), clusters, start).where("forecast != 0 or pickups != 0").isEmpty()
