@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.operators import clustering, demand, reports, trips
+from emberline.operators import clustering, demand, proximity, reports, trips
 from emberline.session import read_table, run_dir
 from emberline.sinks import read_written, write_table
 from emberline.sources import centers as saved
@@ -202,6 +202,14 @@ def zone_demand_forecast(spark: SparkSession, folder: str, start: datetime = dat
     return demand.forecast_pickups(clustering.assign(known, centers), clustering.centers_frame(spark, centers), start)
 
 
+def trip_distance_to_training(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each held-out trip is from the nearest training trip: far ones lie where the fitted zones know nothing."""
+    split = trips.with_coordinates(trips.hash_split(typed(spark, folder))).select("line_id", "lat", "lon", "is_train")
+    rows = spark.read.parquet(write_table(split, f"{run_dir(spark, 'distances')}/trips"))
+    found = proximity.distance_to_nearest(rows.where("not is_train"), rows.where("is_train"))
+    return found.select("line_id", "lat", "lon", "distance")
+
+
 # ---- a folder of files ---------------------------------------------------------------
 
 

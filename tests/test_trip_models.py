@@ -9,7 +9,7 @@ from datetime import datetime, timedelta, timezone
 import numpy as np
 import pytest
 
-from emberline.operators import clustering, demand
+from emberline.operators import clustering, demand, proximity
 from emberline.plans import trip_jobs
 from emberline.sources.centers import Center
 from emberline.sources.pickups import repeated_files
@@ -140,3 +140,29 @@ def test_forecast_follows_weekdays(spark):
     assert (best.cluster, best.s) == (1, int(datetime(2025, 6, 2, 9, tzinfo=timezone.utc).timestamp())) and best.forecast > 2
     assert len(got) == 2 * 168 and not any(r.forecast for r in got if r.cluster == 2)
     assert demand.forecast_pickups(rows.where("false"), clusters, start).where("forecast != 0 or pickups != 0").isEmpty()
+
+
+@pytest.mark.parametrize("tile_points", [100_000, 40])
+def test_distance_to_training_is_exact(spark, odd, monkeypatch, tile_points):
+    monkeypatch.setattr(proximity, "TILE_POINTS", tile_points)
+    rows = trip_jobs.typed(spark, odd)
+    train = np.array([(r.lat, r.lon) for r in trip_jobs.training(rows).collect()])
+    held = Counter((r.line_id, r.lat, r.lon) for r in trip_jobs.held_out(rows).collect())
+    got = trip_jobs.trip_distance_to_training(spark, odd).collect()
+    assert Counter((r.line_id, r.lat, r.lon) for r in got) == held
+    for r in got:
+        assert r.distance == pytest.approx(np.sqrt(((train - (r.lat, r.lon)) ** 2).sum(1)).min(), rel=1e-12, abs=0)
+
+
+def test_nearest_among_clusters_copies_and_far_points():
+    rng = np.random.default_rng(5)
+    points = np.r_[np.round(rng.normal((40.7, -74), 0.05, (3000, 2)), 3), np.zeros((500, 2)), [[-74.0, 40.7], [1e6, 1e6]]]
+    asked = np.r_[np.round(rng.normal((40.7, -74), 0.1, (400, 2)), 4), points[:50], [[0.0, 0.0], [-73.0, 41.0], [-1e7, 5.0]]]
+    want = ((asked[:, None] - points) ** 2).sum(2).min(1)
+    assert proximity.nearest_distances(asked, points, np.full(len(asked), np.inf)).tolist() == want.tolist()
+
+
+def test_no_training_trips_no_distance(spark):
+    rows = spark.createDataFrame([(1.0, 2.0)], "lat double, lon double")
+    assert proximity.distance_to_nearest(rows, rows.where("false")).first().distance is None
+    assert proximity.distance_to_nearest(rows.where("false"), rows).isEmpty()
