@@ -11,6 +11,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberline.session import run_dir
+from emberline.sinks import write_table
+
 #: A weekday's own average counts as much as that of all days once it has been seen so often.
 SHARED_DAYS = 20
 
@@ -34,6 +37,9 @@ def forecast_pickups(scored: DataFrame, clusters: DataFrame, start: datetime, da
         .where(F.col("hour").between(first - 24 * past_days, first + 24 * days - 1))
         .groupBy("hour", "cluster").agg(F.count(F.lit(1)).alias("pickups"))
     )
+    # read for the past and for the outcome, so trips are scored once
+    spark = scored.sparkSession
+    counted = spark.read.parquet(write_table(counted, f"{run_dir(spark, 'demand')}/hours"))
     # hours of a week, counted back from the start, so that each has whole weeks behind it
     week_hour = F.pmod(F.col("hour") - first, F.lit(168)).cast("int")
     past = counted.where(F.col("hour") < first).groupBy("cluster", week_hour.alias("week_hour")).agg(F.sum("pickups").alias("n"))
