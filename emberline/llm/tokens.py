@@ -16,11 +16,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from emberline.llm.frames import joined_bytes, keep_for_stage
 
-#: A worker forgets its pieces when there are more of them, which bounds its memory.
+#: A worker forgets rare pieces when it knows more of them or more bytes, which bounds its memory.
 REMEMBERED = 800_000
+REMEMBERED_BYTES = 64 << 20
 #: So many new words are encoded as one text.
 AT_ONCE = 50
 #: Bytes that may begin white space or a control character: a blank before them begins no word for certain.
@@ -66,38 +68,61 @@ class PieceEncoder:
         vocabulary = spec["model"]["vocab"]  # with one letter for each byte
         self.size = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.size[list(vocabulary.values())] = [len(t) for t in vocabulary]
-        self.number: dict[str, int] = {}
+        self.known = pa.array([], pa.string())
+        self.again = np.zeros(0, bool)  # which of them came up again since rare ones were forgotten
         self.ids, self.first = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in one array, each text closed by ``end_id``, and the offsets where each starts and ends."""
         pieces, bounds = _pieces(*joined_bytes(texts), self.marks)
         words = pieces.dictionary_encode()
-        which = self._numbers(words.dictionary.to_pylist())[words.indices.to_numpy()]
-        place = self.first[which]
-        each = self.first[which + 1] - place
-        stops = np.r_[0, np.cumsum(each)]
-        ids = self.ids[np.repeat(place - stops[:-1], each) + np.arange(stops[-1])]
+        which = self._numbers(words.dictionary)[words.indices.to_numpy()]
+        ids, stops = self._ids_of(which)
         ends = stops[bounds]
         return np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))
 
-    def _numbers(self, words: list[str]) -> np.ndarray:
+    def _ids_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known pieces in one array, and the offsets where each piece starts and ends."""
+        place = self.first[numbers]
+        each = self.first[numbers + 1] - place
+        stops = np.r_[0, np.cumsum(each)]
+        return self.ids[np.repeat(place - stops[:-1], each) + np.arange(stops[-1])], stops
+
+    def _numbers(self, words: pa.StringArray) -> np.ndarray:
         """The numbers of different pieces; number n has the ids from ``first[n]`` to ``first[n + 1]``."""
-        if len(self.number) > REMEMBERED:
-            self.number, self.ids, self.first = {}, self.ids[:0], self.first[:1]
-        number = self.number
-        new = [w for w in words if w not in number]
+        if len(self.known) > REMEMBERED or self.known.nbytes > REMEMBERED_BYTES:
+            often = np.flatnonzero(self.again)
+            self.ids, self.first = self._ids_of(often)
+            self.known, self.again = self.known.take(pa.array(often)), np.zeros(len(often), bool)
+        number = np.full(len(words), -1)
+        # known pieces are looked up among the given ones, whose table is small; only new ones become Python strings
+        place = pc.index_in(self.known, value_set=words)
+        met = np.flatnonzero(place.is_valid())
+        number[place.drop_null().to_numpy()] = met
+        self.again[met] = True
+        new = np.flatnonzero(number < 0)
+        if len(new):
+            number[new] = self._learn(words.take(pa.array(new)))
+        return number
+
+    def _learn(self, words: pa.StringArray) -> np.ndarray:
+        """Encode new pieces and give their numbers."""
+        texts = words.to_numpy(zero_copy_only=False)
         # words of a blank and letters or digits stay apart when they are joined, and one long text takes less time than many short ones
-        plain = [w for w in new if w[0] == " " and w[1:].isalnum()]
-        other = [w for w in new if w[0] != " " or not w[1:].isalnum()]
-        number.update(zip(plain + other, range(len(number), len(number) + len(new))))
+        joins = np.fromiter((w[0] == " " and w[1:].isalnum() for w in texts), bool, len(texts))
+        order = np.r_[np.flatnonzero(joins), np.flatnonzero(~joins)]
+        plain, other = texts[joins].tolist(), texts[~joins].tolist()
         ids = self._ids(["".join(plain[i : i + AT_ONCE]) for i in range(0, len(plain), AT_ONCE)])
         ends = np.searchsorted(np.cumsum(self.size[np.concatenate([self.ids[:0], *ids])]), np.cumsum([len(w.encode()) for w in plain], dtype=np.int64)) + 1
         odd = self._ids(other)
         sizes = np.r_[np.diff(ends, prepend=0), np.fromiter(map(len, odd), np.int64, len(odd))]
         self.ids = np.concatenate([self.ids, *ids, *odd])
         self.first = np.r_[self.first, self.first[-1] + np.cumsum(sizes)]
-        return np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+        number = np.empty(len(order), np.int64)
+        number[order] = len(self.known) + np.arange(len(order))
+        self.known = pa.concat_arrays([self.known, words.take(pa.array(order))])
+        self.again = np.r_[self.again, np.zeros(len(order), bool)]
+        return number
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         out = []

@@ -9,11 +9,12 @@ from collections import Counter
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import prose
-from emberline.llm import compression_quality, context_tree_lm, decontamination, license_scan, packing, repeated_passages, token_files, url_filter
+from emberline.llm import compression_quality, context_tree_lm, decontamination, license_scan, packing, repeated_passages, token_files, tokens, url_filter
 from emberline.llm.tokens import tokenizer_json
 
 
@@ -46,6 +47,19 @@ def crc(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
+def test_frequent_words_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 200)
+    words, asked = tokens.PieceEncoder(tokenizer_json()), []
+    encode = words._ids
+    monkeypatch.setattr(words, "_ids", lambda texts: asked.extend(texts) or encode(texts))
+    for i in range(12):
+        text = f"now often, {prose(i, 80)}\n日本 often"
+        ids, ends = words.encode(pa.array([text, "", text]), 0)
+        assert ids.tolist() == [*encoded(text, 0), 0, *encoded(text, 0)]
+        assert ends.tolist() == [0, len(ids) // 2, len(ids) // 2 + 1, len(ids)]
+    assert sum("often" in t for t in asked) == 1
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     path = token_files.write_token_files(docs, str(tmp_path / "ids"), end_id=2)
     got, start = token_files.with_checksum(token_files.read_token_files(spark, path)).orderBy("doc_id").collect(), 0
