@@ -51,20 +51,22 @@ def best_cuts(places: np.ndarray, costs: np.ndarray, length: int) -> np.ndarray:
     apart, from 0 to the end of the stream; both ends are always cut.
     """
     where, price = places.tolist(), costs.tolist()
-    total, back = [0] * len(where), [0] * len(where)
-    queue: deque[tuple[int, int]] = deque([(0, 0)])
+    back = [0] * len(where)
+    # the queue's sums and places are kept apart, which is faster than pairs
+    sums, starts = deque([0]), deque([0])
+    reach = np.searchsorted(places, places - length).tolist()  # the first start from which a sequence reaches each cut
     for i in range(1, len(where)):
-        at = where[i]
-        while where[queue[0][1]] < at - length:
-            queue.popleft()
-        least, start = queue[0]
+        while starts[0] < reach[i]:
+            starts.popleft()
+            sums.popleft()
+        back[i] = starts[0]
         # a sequence from s to t leaves length - (t - s) places unused
-        total[i] = least + length - at + price[i]
-        back[i] = start
-        key = total[i] + at
-        while queue and queue[-1][0] >= key:
-            queue.pop()
-        queue.append((key, i))
+        key = sums[0] + length + price[i]
+        while sums and sums[-1] >= key:
+            sums.pop()
+            starts.pop()
+        sums.append(key)
+        starts.append(i)
     cuts = [len(where) - 1]
     while cuts[-1]:
         cuts.append(back[cuts[-1]])
